@@ -46,7 +46,10 @@ def is_in(expression: str, values: Iterable[Constant]) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and call it `name` inside `body`."""
+    """Evaluate `value` once and call it `name` inside `body`.
+
+    A derived column that a lambda reads needs this too: Spark may inline it and recompute it for every element.
+    """
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -106,7 +106,7 @@ def refresh_base_table(
     per_column = f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> array_max(transform(months, m -> m.money[n])))"
     now = derive(histories, {"largest": per_column}).selectExpr("client_id", f"{_largest_clipped(bounds)} AS now")
     stored = before.selectExpr("client_id", f"{array_of(f'{name}_amax' for name in MONEY_COLUMNS)} AS stored")
-    unaffected = stored.join(now, "client_id").where("try_cast(stored <=> now AS int) = 1").select("client_id")
+    unaffected = stored.join(now, "client_id").where("stored <=> now").select("client_id")
     unaffected = materialize(unaffected.join(corrected, "client_id", "left_anti"))
 
     rebuilt = AS_WRITTEN.assemble(histories.join(unaffected, "client_id", "left_anti"), bounds)

@@ -9,7 +9,7 @@ After this step, building a base table takes no further join or shuffle. A row o
   amounts in the order of `MONEY_COLUMNS`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -56,10 +56,10 @@ def cohort_histories(
     return cohort_clients(with_price_index(kept_rows(slim), price_index), campaign, gathered, n_months)
 
 
-def monthly_money(histories: DataFrame) -> DataFrame:
-    """The histories' amounts as one row per client month, under their own names."""
-    months = histories.selectExpr("client_id", "inline(months)")
-    return months.selectExpr(*KEY, *(f"money[{n}] AS {name}" for n, name in enumerate(MONEY_COLUMNS)))
+def monthly_money(histories: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per client month, with the fields of `months` and each amount under its own name."""
+    months = histories.selectExpr("client_id", *carry, "inline(months)")
+    return months.selectExpr("*", *(f"money[{n}] AS {name}" for n, name in enumerate(MONEY_COLUMNS)))
 
 
 def report_unindexed(histories: DataFrame, workspace: Workspace) -> None:

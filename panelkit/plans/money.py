@@ -50,8 +50,8 @@ def money_summaries(bounds: Bounds, counts_when: str = "true") -> str:
     summary = let("deflated", "zip_with(nominal, counted.cer, (amount, cer) -> amount / cer)", summary)
     amount = clipped("entry.money[n]", f"{floors}[n]", f"{caps}[n]")
     summary = let("nominal", f"transform(counted, entry -> {amount})", summary)
-    summary = let("counted", f"filter(months, entry -> {counts_when})", summary)
-    return f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> {summary})"
+    summary = let("counted", f"filter(history, entry -> {counts_when})", summary)
+    return let("history", "months", f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> {summary})")
 
 
 def fit_money_bounds(histories: DataFrame) -> Bounds:
