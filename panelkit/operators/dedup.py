@@ -1,13 +1,13 @@
 """Reduce repeated keys to one row, and describe the repeats."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from panelkit.errors import DataCheckError
-from panelkit.functions.sql import quoted
-from panelkit.operators.columns import aggregate
+from panelkit.functions.sql import quoted, struct_of
+from panelkit.operators.columns import aggregate, derive
 from panelkit.operators.ordering import top_k
 
 
@@ -27,6 +27,15 @@ def first_non_null(df: DataFrame, keys: Sequence[str], order: str, columns: Sequ
     return aggregate(df, keys, earliest)
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """The distinct combinations of many columns, null equal to null, with aggregates over each one's rows.
+
+    They are grouped as one struct: with dozens of separate keys, Spark generates methods too long for the JIT compiler.
+    """
+    packed = derive(df, {"_row": struct_of(map(quoted, columns))})
+    return aggregate(packed, ["_row"], aggregates).select("_row.*", *aggregates)
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str], order: str, watched: str) -> DataFrame:
     """One row per key that occurs more than once.
 
@@ -35,7 +44,7 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], order: str, watched: str)
     """
     content = [name for name in df.columns if name != order]
     spans = {"n_rows": "sum(n_rows)", "first": "min(first)", "last": "max(last)"}
-    versions = aggregate(df, content, {"n_rows": "count(*)", "first": f"min({order})", "last": f"max({order})"})
+    versions = distinct_rows(df, content, {"n_rows": "count(*)", "first": f"min({order})", "last": f"max({order})"})
     by_value = aggregate(versions, [*keys, watched], {**spans, "n_versions": "count(*)"})
     by_key = aggregate(by_value, keys, {**spans, "n_versions": "sum(n_versions)", "n_watched": "count(*)"})
     return by_key.where("n_rows > 1")

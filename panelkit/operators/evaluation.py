@@ -1,4 +1,4 @@
-"""Judge scores against outcomes: ROC areas and curves, deciles and log loss.
+"""Measure scores against outcomes: ROC areas and curves, deciles and log loss.
 
 Every function takes rows with a `score`, and where needed a 0/1 `outcome`, and works per group. Rows are first
 counted per distinct score, and running counts go through range buckets, so neither a large group nor a much repeated
@@ -35,7 +35,7 @@ _GRID_POINTS = 250
 _GRID = [(n + 0.5) / _GRID_POINTS for n in range(_GRID_POINTS)]
 
 
-def _judged(scores: DataFrame) -> DataFrame:
+def _with_outcome(scores: DataFrame) -> DataFrame:
     return scores.where("score IS NOT NULL AND outcome IN (0, 1)")
 
 
@@ -52,8 +52,8 @@ def _steps(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     `wins` counts the pairs of one of the step's negatives and a higher positive of the cell, ties as half.
     """
-    judged = _judged(scores)
-    steps = with_cell(_score_counts(judged, groups), groups, RangeBuckets.fit(judged, ["-score"]).number)
+    labelled = _with_outcome(scores)
+    steps = with_cell(_score_counts(labelled, groups), groups, RangeBuckets.fit(labelled, ["-score"]).number)
     counted = steps.withColumn("tp", sum_so_far("pos", _descending_in_cell()))
     return derive(counted, {"wins": "neg * (tp - pos / 2)"})
 
@@ -144,7 +144,7 @@ def _curve_offsets(steps: DataFrame) -> DataFrame:
 def log_loss(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """`n_rows` and the mean negative log likelihood, kept finite for scores of exactly 0 or 1."""
     likelihood = f"greatest(if(outcome = 1, score, 1 - score), {literal(MIN_LIKELIHOOD)})"
-    return aggregate(_judged(scores), groups, {"n_rows": "count(*)", "log_loss": f"avg(-ln({likelihood}))"})
+    return aggregate(_with_outcome(scores), groups, {"n_rows": "count(*)", "log_loss": f"avg(-ln({likelihood}))"})
 
 
 def score_deciles(scores: DataFrame, groups: Sequence[str], tiebreak: str) -> DataFrame:
@@ -161,9 +161,9 @@ def score_deciles(scores: DataFrame, groups: Sequence[str], tiebreak: str) -> Da
 
 def decile_report(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Rows, positives and their ratio in each of a group's ten deciles, empty ones included."""
-    judged = _judged(scores)
-    bucket = RangeBuckets.fit(judged, ["score"]).number
-    ranked = running_sums(_score_counts(judged, groups), groups, ["score"], {"rank": "pos + neg"}, bucket)
+    labelled = _with_outcome(scores)
+    bucket = RangeBuckets.fit(labelled, ["score"]).number
+    ranked = running_sums(_score_counts(labelled, groups), groups, ["score"], {"rank": "pos + neg"}, bucket)
     placed = derive(ranked, {"decile": decile("(rank - pos - neg + 1)", "rank", "rank_total")})
     tallies = array_of(
         f"struct({n} AS decile, sum(if(decile = {n}, pos + neg, 0)) AS n_rows, "
@@ -183,7 +183,7 @@ def _share_below(grid: str, score: str) -> str:
 def approx_roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC area to within 0.006, from one scan that shuffles a quantile sketch for each class."""
     sketches = aggregate(
-        _judged(scores),
+        _with_outcome(scores),
         groups,
         {
             "n_positive": "count_if(outcome = 1)",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.columns import drop_columns
+from panelkit.operators.columns import drop_columns, select_columns
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -24,8 +24,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a lookup's columns to every row, null where it has no entry."""
-    return df.join(broadcast_if_small(lookup), list(keys), "left")
+    """Append a lookup's columns to every row, null where it has no entry."""
+    joined = df.join(broadcast_if_small(lookup), list(keys), "left")
+    return select_columns(joined, [*df.columns, *(name for name in lookup.columns if name not in keys)])
 
 
 def overlapping_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.sql import literal, quoted, struct_of
+from panelkit.functions.sql import literal, quoted
 from panelkit.operators.columns import aggregate, derive, measure, select_columns
 from panelkit.operators.ordering import RangeBuckets
 
@@ -41,11 +41,11 @@ def fill_forward(df: DataFrame, key: str, order: Sequence[str], columns: Sequenc
     def carried(window: str) -> dict[str, str]:
         return {name: f"last({quoted(name)}, true) OVER ({window})" for name in columns}
 
-    last_known = aggregate(
-        rows.where(buckets.is_split(F.col("_bucket"))),
-        [key, "_bucket"],
-        {name: f"max_by({quoted(name)}, if({quoted(name)} IS NULL, NULL, {struct_of(place)}))" for name in columns},
-    )
+    # One order column at a time, finest first: comparing plain values is several times cheaper than structs.
+    last_known = rows.where(buckets.is_split(F.col("_bucket")))
+    for depth in reversed(range(len(order))):
+        latest = {name: f"max_by({quoted(name)}, if({quoted(name)} IS NULL, NULL, {place[depth]}))" for name in columns}
+        last_known = aggregate(last_known, [key, "_bucket", *order[:depth]], latest)
     earlier_buckets = f"PARTITION BY {quoted(key)} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     seeds = derive(last_known, {**carried(earlier_buckets), "_is_row": "false"})
 

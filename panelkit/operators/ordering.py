@@ -10,6 +10,7 @@ several times, so `materialize` one that is costly to compute.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class RangeBuckets:
     n_cuts: int
 
     @classmethod
-    def fit(cls, df: DataFrame, order: Sequence[str]) -> "RangeBuckets":
+    def fit(cls, df: DataFrame, order: Sequence[str]) -> Self:
         """Choose cut points from a sample of bounded size. They balance the work and never affect a result."""
         sort_key = F.expr(struct_of(f"{expression} AS k{n}" for n, expression in enumerate(order)))
         keys = df.select(sort_key.alias("key"))

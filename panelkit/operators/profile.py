@@ -17,6 +17,7 @@ from panelkit.operators.columns import (
     stack,
     with_column_name,
 )
+from panelkit.operators.dedup import distinct_rows
 from panelkit.operators.ordering import row_numbers, running_sums
 from panelkit.operators.quantiles import sketched_quantiles, summarize
 from panelkit.storage import materialize
@@ -31,7 +32,7 @@ def table_summary(df: DataFrame, distinct: Mapping[str, Sequence[str]]) -> DataF
     Null counts as a value. Whole rows are shuffled once; the other counts work on what that leaves.
     """
     keys = list(dict.fromkeys(name for names in distinct.values() for name in names))
-    versions = aggregate(df, list(map(quoted, df.columns)), {"_copies": "count(*)"})
+    versions = distinct_rows(df, df.columns, {"_copies": "count(*)"})
     by_keys = aggregate(versions, keys, {"_copies": "sum(_copies)", "_versions": "count(*)"})
     n_rows = "coalesce(sum(_copies), 0)"
     return aggregate(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.series import interpolated
-from panelkit.functions.sql import literal, literal_array, quoted, struct_of
+from panelkit.functions.sql import literal, literal_array, quoted
 from panelkit.operators.columns import aggregate, derive, measure
 from panelkit.operators.joins import MAX_BROADCAST_ROWS
 from panelkit.operators.ordering import MAX_BUCKET_ROWS, running_sums, sum_before, sum_overall, sum_so_far
@@ -30,12 +30,15 @@ def summarize(
 ) -> DataFrame:
     """One row per group with the `MOMENTS` of its `value` column and one column per named probability.
 
-    Quantiles are interpolated linearly and `variance` is the sample variance. All but `n_rows` skip nulls.
+    Quantiles are interpolated linearly and `variance` is the sample variance. All but `n_rows` skip null values.
+    Rows with a null group key are left out.
     """
-    banded = values.selectExpr(f"{struct_of(map(quoted, groups))} AS _group", "value", f"{_BAND} AS band")
+    groups = list(groups)
+    banded = values.dropna(subset=groups).selectExpr(*map(quoted, groups), "value", f"{_BAND} AS band")
     positions = {name: f"({literal(float(q))} * (n_values - 1))" for name, q in quantiles.items()}
-    summary = materialize(_locate_ranks(banded, list(positions.values())))
-    ranked = _rank_candidates(banded, summary.selectExpr("_group", "n_values", "inline(bands)"), max_band_rows)
+    summary = materialize(_locate_ranks(banded, groups, list(positions.values())))
+    bands = summary.selectExpr(*map(quoted, groups), "n_values", "inline(bands)")
+    ranked = _rank_candidates(banded, bands, [*groups, "band"], max_band_rows)
 
     def value_at(rank: str) -> str:
         return f"max(if({_covers(rank)}, double(value), NULL))"
@@ -44,8 +47,8 @@ def summarize(
         name: interpolated(value_at(f"floor({position})"), value_at(f"ceil({position})"), position)
         for name, position in positions.items()
     }
-    found = aggregate(ranked, ["_group", "n_values"], picks).drop("n_values")
-    return summary.join(found, "_group", "left").select("_group.*", *MOMENTS, *quantiles)
+    found = aggregate(ranked, [*groups, "n_values"], picks).drop("n_values")
+    return summary.join(found, groups, "left").select(*groups, *MOMENTS, *quantiles)
 
 
 def _covers(rank: str) -> str:
@@ -53,11 +56,11 @@ def _covers(rank: str) -> str:
     return f"({rank} >= below AND {rank} < below + size)"
 
 
-def _locate_ranks(banded: DataFrame, positions: Sequence[str]) -> DataFrame:
+def _locate_ranks(banded: DataFrame, groups: list[str], positions: Sequence[str]) -> DataFrame:
     """Each group's moments, and the at most two `bands` around each wanted position."""
     histogram = aggregate(
         banded,
-        ["_group", "band"],
+        [*groups, "band"],
         {
             "n_rows": "count(*)",
             "size": "count(value)",
@@ -68,7 +71,7 @@ def _locate_ranks(banded: DataFrame, positions: Sequence[str]) -> DataFrame:
             "maximum": "max(value)",
         },
     )
-    ascending = Window.partitionBy("_group").orderBy("band")
+    ascending = Window.partitionBy(*groups).orderBy("band")
     placed = histogram.withColumns(
         {
             "below": sum_before("size", ascending),
@@ -80,7 +83,7 @@ def _locate_ranks(banded: DataFrame, positions: Sequence[str]) -> DataFrame:
     squares = "sum(size * (spread + pow(try_divide(total, size) - mean, 2)))"
     return aggregate(
         placed,
-        ["_group"],
+        groups,
         {
             "n_rows": "sum(n_rows)",
             "n_values": "sum(size)",
@@ -95,13 +98,12 @@ def _locate_ranks(banded: DataFrame, positions: Sequence[str]) -> DataFrame:
     )
 
 
-def _rank_candidates(banded: DataFrame, bands: DataFrame, max_band_rows: int) -> DataFrame:
+def _rank_candidates(banded: DataFrame, bands: DataFrame, cell: list[str], max_band_rows: int) -> DataFrame:
     """The distinct values of the given bands, each with its frequency `size` and the number of values `below` it."""
     extent = measure(bands, {"n_bands": "count(*)", "largest": "coalesce(max(if(varies, size, 1)), 0)"})
     bands = bands.drop("size", "varies")
     if extent["n_bands"] <= MAX_BROADCAST_ROWS:
         bands = F.broadcast(bands)
-    cell = ["_group", "band"]
     candidates = aggregate(banded.join(bands, cell), [*cell, "n_values", "below", "value"], {"size": "count(*)"})
     if extent["largest"] <= max_band_rows:
         ranked = candidates.withColumn("reached", sum_so_far("size", Window.partitionBy(*cell).orderBy("value")))

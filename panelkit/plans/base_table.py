@@ -15,7 +15,7 @@ from panelkit.operators.outliers import Bounds
 from panelkit.plans.activity import FAMILIES, RATIOS, with_percent_shares
 from panelkit.plans.histories import cohort_histories, report_unindexed
 from panelkit.plans.identity import Identity
-from panelkit.plans.money import fit_money_bounds, money_summaries, summary_names
+from panelkit.plans.money import fit_money_bounds, summary_names, summary_value, with_money_summaries
 from panelkit.plans.panel import read_panel
 from panelkit.schema import COUNT_COLUMNS, MONEY_COLUMNS
 from panelkit.sources.tables import read_table
@@ -49,15 +49,14 @@ class Recipe:
 
     def assemble(self, histories: DataFrame, bounds: Bounds) -> DataFrame:
         """The flat base table of `visible` histories, as a projection of each client's row."""
-        cutoff_rows = histories.selectExpr(
-            "client_id", "tgt", "later", "at_cutoff.*", f"{money_summaries(bounds)} AS summaries"
-        )
+        summarized = with_money_summaries(histories, bounds)
+        cutoff_rows = summarized.select("client_id", "tgt", "later", "at_cutoff.*", "summaries")
         with_shares = with_percent_shares(cutoff_rows)
         activity = with_shares.columns[len(cutoff_rows.columns) :]
 
         statistics = {
-            name: f"summaries[{n}][{place}]"
-            for n, column in enumerate(MONEY_COLUMNS)
+            name: summary_value(column, place)
+            for column in MONEY_COLUMNS
             for place, name in enumerate(summary_names(column))
         }
         money = {name: statistics.pop(name) for name in MONEY_COLUMNS}

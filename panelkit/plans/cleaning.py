@@ -17,7 +17,6 @@ from panelkit.schema import (
     FLAG_COLUMNS,
     KEY,
     LAST_BALANCE,
-    MONEY_COLUMNS,
     MONEY_FLOORS,
     NUMERIC_COLUMNS,
 )
@@ -84,8 +83,8 @@ def panel_inconsistencies(
 
     panel = read_panel(spark, data_dir)
     workspace.write_table("sound_rows", panel.where(f"NOT {is_faulty}"))
-    faulty = workspace.set_aside("quarantine", derive(panel.where(is_faulty), {"broken_rules": f"array_compact({names})"}))
-    return faulty.selectExpr("row_seq", "explode(broken_rules) AS rule_name", *KEY)
+    faulty = derive(panel.where(is_faulty), {"broken_rules": f"array_compact({names})"})
+    return workspace.set_aside("quarantine", faulty).selectExpr("row_seq", "explode(broken_rules) AS rule_name", *KEY)
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def clipped_money(rows: str) -> str:
     floored = ", ".join(
         f"CASE WHEN {name} < {floor} THEN {floor} ELSE {name} END AS {name}" for name, floor in MONEY_FLOORS.items()
     )
-    capped = each("CASE WHEN @ > 3 * stddev_samp(@) OVER () THEN 3 * stddev_samp(@) OVER () ELSE @ END AS @", MONEY_COLUMNS)
+    cap = "3 * stddev_samp(@) OVER ()"
+    capped = each(f"CASE WHEN @ > {cap} THEN {cap} ELSE @ END AS @", MONEY_COLUMNS)
     return f"SELECT * REPLACE ({capped}) FROM (SELECT * REPLACE ({floored}) FROM {rows})"
 
 

@@ -10,7 +10,8 @@ SELECT client_id, {LABEL} AS tgt, (count(*) FILTER ({IN_PREDICTION_WINDOW}))::IN
 FROM kept GROUP BY client_id"""
 
 PERIOD_ROLES = f"""{with_kept()}
-SELECT client_id, month, date_diff('month', DATE '2019-01-01', date_trunc('month', month))::INTEGER AS months_from_cutoff,
+SELECT client_id, month,
+    date_diff('month', DATE '2019-01-01', date_trunc('month', month))::INTEGER AS months_from_cutoff,
     CASE WHEN months_from_cutoff BETWEEN -5 AND 0 THEN 'training' WHEN months_from_cutoff = 1 THEN 'lead'
         WHEN months_from_cutoff IN (2, 3) THEN 'prediction' ELSE 'outside' END AS period_role
 FROM kept"""

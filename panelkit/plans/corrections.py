@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelkit.campaign import DEFAULT_CAMPAIGN, Campaign
 from panelkit.functions.scalars import clipped
-from panelkit.functions.sql import array_of, literal
+from panelkit.functions.sql import array_of, let, literal_array
 from panelkit.operators.columns import derive, measure, select_columns
 from panelkit.operators.dedup import keep_first, require_unique
+from panelkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from panelkit.operators.outliers import Bounds
 from panelkit.plans.base_table import AS_WRITTEN, BASE_TABLE, packed, store_base_table
 from panelkit.plans.histories import cohort_histories
@@ -66,7 +67,11 @@ def corrected_rows(panel: DataFrame, winners: DataFrame, clients: DataFrame) ->
 
     A replaced row keeps its place in the order of arrival. New rows follow all others, by correction.
     """
-    kept = materialize(kept_rows(panel).join(clients, "client_id", "left_semi"))
+    if has_at_most(clients, MAX_BROADCAST_ROWS):
+        kept = materialize(kept_rows(panel.join(F.broadcast(clients), "client_id", "left_semi")))
+    else:
+        # A shuffle by client is only balanced once the repeats are gone.
+        kept = materialize(kept_rows(panel).join(clients, "client_id", "left_semi"))
     last_row = measure(kept, {"last": "coalesce(max(row_seq), 0)"})["last"]
     first_id = measure(winners, {"first": "coalesce(min(correction_id), 0)"})["first"]
     restated = derive(
@@ -77,45 +82,49 @@ def corrected_rows(panel: DataFrame, winners: DataFrame, clients: DataFrame) ->
     return unchanged.unionByName(select_columns(restated, panel.columns))
 
 
-def _largest_clipped(bounds: Bounds) -> str:
+def _largest_clipped(bounds: Bounds, n_months: int) -> str:
     """For a row of histories, each money column's largest amount once it is clipped."""
-    return array_of(
-        clipped(f"largest[{n}]", literal(bounds.floors[name]), literal(bounds.caps[name]))
-        for n, name in enumerate(MONEY_COLUMNS)
+    floors, caps = (
+        f"cast({literal_array(limits[name] for name in MONEY_COLUMNS)} AS array<double>)[n]"
+        for limits in (bounds.floors, bounds.caps)
     )
+    largest = f"array_max({array_of(f'months[{month}].money[n]' for month in range(n_months))})"
+    return f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> {let('top', largest, clipped('top', floors, caps))})"
 
 
 def refresh_base_table(
     panel: DataFrame, corrections: DataFrame, price_index: DataFrame, campaign: Campaign, workspace: Workspace
 ) -> DataFrame:
-    """Bring the workspace's histories and base table up to date with all corrections of a panel so far.
+    """Bring the workspace's base table up to date with all corrections so far, writing only the rows that change.
 
-    Only corrected clients are regrouped. The caps are learned anew, and any other client's stored row stays if the
-    new caps leave its largest amounts as they are, since then no smaller amount is clipped differently either.
+    Only corrected clients are regrouped; the others come from the stored histories. The caps are learned anew. An
+    uncorrected client's row stays if they leave its largest amounts as stored, since then no smaller amount is
+    clipped differently either.
     """
     winners = materialize(winning_corrections(corrections))
-    corrected = winners.select("client_id").distinct()
+    corrected = materialize(winners.select("client_id").distinct())
     regrouped = cohort_histories(corrected_rows(panel, winners, corrected), price_index, campaign)
-    others = workspace.table(HISTORIES).read().join(corrected, "client_id", "left_anti")
-    histories = workspace.write_table(HISTORIES, others.unionByName(regrouped))
+    others = workspace.table(HISTORIES).read().join(broadcast_if_small(corrected), "client_id", "left_anti")
+    histories = materialize(
+        others.withColumn("is_corrected", F.lit(False)).unionByName(regrouped.withColumn("is_corrected", F.lit(True)))
+    )
     bounds = fit_money_bounds(histories)
 
-    before = workspace.table(BASE_TABLE).read()
-    report_changes(before, histories, workspace)
+    table = workspace.table(BASE_TABLE, ["client_id"])
+    before = table.read()
+    changes = report_changes(before, histories, workspace)
 
-    per_column = f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> array_max(transform(months, m -> m.money[n])))"
-    now = derive(histories, {"largest": per_column}).selectExpr("client_id", f"{_largest_clipped(bounds)} AS now")
-    stored = before.selectExpr("client_id", f"{array_of(f'{name}_amax' for name in MONEY_COLUMNS)} AS stored")
-    unaffected = stored.join(now, "client_id").where("stored <=> now").select("client_id")
-    unaffected = materialize(unaffected.join(corrected, "client_id", "left_anti"))
+    stored = before.selectExpr("client_id", f"{array_of(f'{name}_amax' for name in MONEY_COLUMNS)} AS stored_largest")
+    is_stale = f"is_corrected OR NOT stored_largest <=> {_largest_clipped(bounds, campaign.history_length)}"
+    stale = histories.join(stored, "client_id", "left").where(is_stale)
+    table.upsert(AS_WRITTEN.assemble(stale, bounds), deleted=changes.where("change = 'left'"))
 
-    rebuilt = AS_WRITTEN.assemble(histories.join(unaffected, "client_id", "left_anti"), bounds)
-    after = workspace.write_table(BASE_TABLE, before.join(unaffected, "client_id", "left_semi").unionByName(rebuilt))
+    after = table.read()
     require_unique(after, ["client_id"])
     return after
 
 
-def report_changes(before: DataFrame, after: DataFrame, workspace: Workspace) -> None:
+def report_changes(before: DataFrame, after: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the clients who 'entered', 'left' or were 'relabelled' as `cohort_changes`, and report their numbers."""
     labels = before.selectExpr("client_id", "tgt AS tgt_before").join(
         after.selectExpr("client_id", "tgt AS tgt_after"), "client_id", "full"
@@ -125,6 +134,7 @@ def report_changes(before: DataFrame, after: DataFrame, workspace: Workspace) ->
     stored = workspace.write_table("cohort_changes", changed)
     counts = {kind: f"count_if(change = '{kind}')" for kind in ("entered", "left", "relabelled")}
     workspace.report("cohort_changes", measure(stored, counts))
+    return stored
 
 
 def abt_refresh(

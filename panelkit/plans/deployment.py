@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,7 @@ class PropensityModel:
     classifier: Classifier
 
     @classmethod
-    def train(cls, histories: DataFrame, campaign: Campaign, boosting: Boosting, workspace: Workspace) -> "PropensityModel":
+    def train(cls, histories: DataFrame, campaign: Campaign, boosting: Boosting, workspace: Workspace) -> Self:
         """Fit on all the cohort's clients, from what was known about them at the cutoff."""
         table, bounds = store_base_table(histories, POINT_IN_TIME, campaign, workspace)
         encoder = fit_encoder(table, Pruning.fit(table, NOT_FEATURES))
@@ -44,7 +45,7 @@ class PropensityModel:
         return cls(bounds, encoder, training.fit(boosting))
 
     def score(self, panel: DataFrame, price_index: DataFrame, campaign: Campaign) -> DataFrame:
-        """`client_id` and `score` of the clients who have all the campaign's training months and qualify at its cutoff."""
+        """Score the clients who have all the campaign's training months and qualify at its cutoff."""
         recent = panel.where(is_in("month", campaign.training_window))
         histories = cohort_histories(recent, price_index, campaign, n_months=campaign.training_months)
         examples = self.encoder.transform(POINT_IN_TIME.assemble(histories, self.bounds), "client_id")
@@ -59,7 +60,7 @@ class PropensityModel:
             self.classifier.save(parts, "classifier")
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "PropensityModel":
+    def load(cls, workspace: Workspace) -> Self:
         parts = Workspace(workspace.versions(MODEL).latest())
         return cls(Bounds(**parts.load("bounds")), Encoder.load(parts, "encoder"), Classifier.load(parts, "classifier"))
 
@@ -86,4 +87,5 @@ def score_latest_cohort(
 
     next_campaign = replace(campaign, cutoff=scoring_month or campaign.calendar[-1])
     scores = model.score(read_panel(spark, data_dir), read_table(spark, data_dir, "price_index"), next_campaign)
-    return workspace.write_table("ranked_scores", row_numbers(materialize(scores), [], ["-score", "client_id"], "score_rank"))
+    ranked = row_numbers(materialize(scores), [], ["-score", "client_id"], "score_rank")
+    return workspace.write_table("ranked_scores", ranked)

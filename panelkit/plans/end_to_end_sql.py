@@ -10,11 +10,11 @@ from panelkit.schema import MONEY_COLUMNS, OPERATIONS_COLUMNS
 
 EXPORT_TO_ABT = base_table(EXPORTED_PANEL)
 
-_ROW_AND_CLIENT_STATISTICS = f"[@ / cer, {nominal_and_real_statistics('OVER (PARTITION BY client_id)')}]::DOUBLE[] AS @_stats"
+_STATISTICS = f"[@ / cer, {nominal_and_real_statistics('OVER (PARTITION BY client_id)')}]::DOUBLE[] AS @_stats"
 
 _MONEY_STEPS = ", ".join(
     f"""step{n + 1} AS MATERIALIZED (
-        SELECT *, {each(_ROW_AND_CLIENT_STATISTICS, [name])} FROM ({dropped_then_capped(f"step{n}", name)}))"""
+        SELECT *, {each(_STATISTICS, [name])} FROM ({dropped_then_capped(f"step{n}", name)}))"""
     for n, name in enumerate(MONEY_COLUMNS)
 )
 

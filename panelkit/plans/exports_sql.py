@@ -1,6 +1,6 @@
 """The results of the export jobs in DuckDB SQL."""
 
-from panelkit.plans.panel_sql import AT_CUTOFF, union_of, with_cohort
+from panelkit.plans.panel_sql import AT_CUTOFF, each, union_of, with_cohort
 from panelkit.plans.profiling_sql import text_description
 from panelkit.schema import DATA_COLUMNS, DATA_TYPES
 
@@ -31,9 +31,8 @@ SELECT *, len(fields)::INTEGER AS n_fields,
         WHEN client_id IS NULL OR month IS NULL THEN 'missing_key' END AS reason
 FROM (SELECT *, {_FIELDS} FROM (SELECT *, string_split(line_text, '|') AS fields FROM export_lines)))"""
 
-_VALID_ROWS = f"""(
-SELECT line_id, file_name, {", ".join(f"try_cast({name} AS {_TYPES[kind]}) AS {name}" for name, kind in DATA_TYPES.items())}
-FROM {_LINES} WHERE is_data AND reason IS NULL)"""
+_VALUES = ", ".join(f"try_cast({name} AS {_TYPES[kind]}) AS {name}" for name, kind in DATA_TYPES.items())
+_VALID_ROWS = f"(SELECT line_id, file_name, {_VALUES} FROM {_LINES} WHERE is_data AND reason IS NULL)"
 
 FIRST_VALID_ROWS = f"SELECT * FROM {_VALID_ROWS} QUALIFY line_id = min(line_id) OVER (PARTITION BY client_id, month)"
 
@@ -52,7 +51,8 @@ SELECT file_name, count(*) FILTER (is_data) AS n_data_lines, count(reason) FILTE
 FROM {_LINES} GROUP BY file_name"""
 
 _STAGES = " UNION ALL ".join(
-    f"SELECT {n} AS stage_no, '{stage}' AS stage, count(*) AS n_rows, count(DISTINCT client_id) AS n_clients FROM {rows}"
+    f"""SELECT {n} AS stage_no, '{stage}' AS stage, count(*) AS n_rows, count(DISTINCT client_id) AS n_clients
+    FROM {rows}"""
     for n, stage, rows in [
         (1, "loaded", _VALID_ROWS),
         (2, "deduplicated", "kept"),
@@ -83,17 +83,16 @@ WITH texts AS MATERIALIZED (SELECT * FROM {_LINES} WHERE line_no > 1 AND n_field
     QUALIFY line_id = min(line_id) OVER (PARTITION BY target, month, client_id))
 {_TEXT_DESCRIPTIONS}"""
 
-_KINDS = union_of(
-    f"""SELECT '@' AS column_name, CASE WHEN @ IS NULL THEN 'null' WHEN {_FITS["bigint"]} THEN 'integer'
-        WHEN {_IS_DECIMAL} THEN 'decimal' WHEN {_FITS["date"]} THEN 'date' ELSE 'other' END AS kind FROM texts""",
+_KIND_COUNTS = union_of(
+    f"""SELECT '@' AS column_name,
+        {each("count(*) FILTER (kind = '@') AS n_@", ["null", "integer", "decimal", "date", "other"])}
+    FROM (SELECT CASE WHEN @ IS NULL THEN 'null' WHEN {_FITS["bigint"]} THEN 'integer'
+        WHEN {_IS_DECIMAL} THEN 'decimal' WHEN {_FITS["date"]} THEN 'date' ELSE 'other' END AS kind FROM texts)""",
     DATA_COLUMNS,
 )
 
 EXPORT_SCHEMA_INFERENCE = f"""
 WITH texts AS MATERIALIZED (SELECT * FROM {_LINES} WHERE line_no > 1 AND n_fields = 53 AND fields[1] != 'client_id')
-SELECT column_name, count(*) FILTER (kind = 'null') AS n_null, count(*) FILTER (kind = 'integer') AS n_integer,
-    count(*) FILTER (kind = 'decimal') AS n_decimal, count(*) FILTER (kind = 'date') AS n_date,
-    count(*) FILTER (kind = 'other') AS n_other,
-    CASE count(*) - n_null WHEN 0 THEN 'string' WHEN n_integer THEN 'bigint' WHEN n_integer + n_decimal THEN 'double'
-        WHEN n_date THEN 'date' ELSE 'string' END AS inferred_type
-FROM ({_KINDS}) GROUP BY column_name"""
+SELECT *, CASE n_integer + n_decimal + n_date + n_other WHEN 0 THEN 'string' WHEN n_integer THEN 'bigint'
+    WHEN n_integer + n_decimal THEN 'double' WHEN n_date THEN 'date' ELSE 'string' END AS inferred_type
+FROM ({_KIND_COUNTS})"""

@@ -55,7 +55,8 @@ class Identity:
     def expressions(self) -> dict[str, str]:
         """The repaired and new columns, in terms of a cutoff row and the struct `later`."""
         region, card = (
-            f"coalesce({'later.' if name in self.from_later else ''}{name}, {literal(MISSING)})" for name in LATER_COLUMNS
+            f"coalesce({'later.' if name in self.from_later else ''}{name}, {literal(MISSING)})"
+            for name in LATER_COLUMNS
         )
         n_insurances = count_flags(INSURANCE_COLUMNS)
         is_insured = any_flag(n_insurances, self.insured)

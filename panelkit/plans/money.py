@@ -3,15 +3,15 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.campaign import DEFAULT_CAMPAIGN, Campaign
 from panelkit.functions import series
-from panelkit.functions.scalars import clipped
-from panelkit.functions.sql import array_of, let, literal_array
 from panelkit.operators.columns import aggregate, derive, stack, with_column_name
 from panelkit.operators.group_stats import attach_group_stats
 from panelkit.operators.outliers import Bounds, sigma_bounds
 from panelkit.operators.quantiles import summarize
+from panelkit.operators.series_summary import SUMMARY_WIDTH, summarize_series
 from panelkit.plans.histories import cohort_histories, monthly_money, report_unindexed
 from panelkit.plans.panel import kept_rows, read_kept_rows, read_panel, with_price_index, with_region_name
 from panelkit.schema import AVERAGE_BALANCE, CARD_SPENDING, KEY, MONEY_COLUMNS, MONEY_FLOORS, NUMERIC_COLUMNS
@@ -30,28 +30,30 @@ __all__ = [
 
 
 def summary_names(column: str) -> list[str]:
-    """The names of the values in a money column's summary, in order."""
+    """A money column's summary, in order: its first known clipped and real amounts, then the statistics of each."""
     variants = (column, f"{column}_cer")
     return [*variants, *(f"{variant}_{statistic}" for variant in variants for statistic in series.STATISTICS)]
 
 
-def money_summaries(bounds: Bounds, counts_when: str = "true") -> str:
-    """For a row of histories, one array of `summary_names` per money column.
+def with_money_summaries(histories: DataFrame, bounds: Bounds, reach: str | None = None) -> DataFrame:
+    """Add `summaries`, from which `summary_value` and `summary_tail` read.
 
-    It holds the first known clipped amount, the first known real amount, and the statistics of each. `counts_when`
-    limits the months that are used, in terms of the month's `entry` and the column's number `n`.
+    `reach` gives, for each of the `months`, the number of leading money columns that it counts toward; by default all.
     """
-    floors, caps = (
-        f"cast({literal_array(limits[name] for name in MONEY_COLUMNS)} AS array<double>)"
-        for limits in (bounds.floors, bounds.caps)
-    )
-    firsts = array_of([series.first_known("nominal"), series.first_known("deflated")])
-    summary = f"concat({firsts}, {series.statistics('nominal')}, {series.statistics('deflated')})"
-    summary = let("deflated", "zip_with(nominal, counted.cer, (amount, cer) -> amount / cer)", summary)
-    amount = clipped("entry.money[n]", f"{floors}[n]", f"{caps}[n]")
-    summary = let("nominal", f"transform(counted, entry -> {amount})", summary)
-    summary = let("counted", f"filter(history, entry -> {counts_when})", summary)
-    return let("history", "months", f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> {summary})")
+    floors, caps = ([limits[name] for name in MONEY_COLUMNS] for limits in (bounds.floors, bounds.caps))
+    counts_toward = F.expr(reach or f"array_repeat({len(MONEY_COLUMNS)}, size(months))")
+    summaries = summarize_series(F.col("months.money"), F.col("months.cer"), counts_toward, floors, caps)
+    return histories.withColumn("summaries", summaries)
+
+
+def summary_value(column: str, place: int) -> str:
+    """The value at a place in a money column's `summary_names`."""
+    return f"get(summaries, {MONEY_COLUMNS.index(column) * SUMMARY_WIDTH + place})"
+
+
+def summary_tail(column: str, place: int) -> str:
+    """The values from that place to the end of the column's summary, as an array."""
+    return f"slice(summaries, {MONEY_COLUMNS.index(column) * SUMMARY_WIDTH + place + 1}, {SUMMARY_WIDTH - place})"
 
 
 def fit_money_bounds(histories: DataFrame) -> Bounds:
@@ -82,14 +84,10 @@ def money_features(
     histories = cohort_histories(read_panel(spark, data_dir), price_index, campaign)
     histories = materialize(histories.select("client_id", "months"))
     report_unindexed(histories, Workspace.open(spark, out_dir, "money_features"))
-    summarized = derive(histories, {"summaries": money_summaries(fit_money_bounds(histories))})
-    return summarized.selectExpr(
+    return with_money_summaries(histories, fit_money_bounds(histories)).selectExpr(
         "client_id",
-        *(f"summaries[{n}][0] AS {name}" for n, name in enumerate(MONEY_COLUMNS)),
-        *(
-            f"slice(summaries[{n}], 2, {len(summary_names(name)) - 1}) AS {name}_stats"
-            for n, name in enumerate(MONEY_COLUMNS)
-        ),
+        *(f"{summary_value(name, 0)} AS {name}" for name in MONEY_COLUMNS),
+        *(f"{summary_tail(name, 1)} AS {name}_stats" for name in MONEY_COLUMNS),
     )
 
 

@@ -25,7 +25,7 @@ def fit_encoder(table: DataFrame, pruning: Pruning) -> Encoder:
 
 
 def write_correlation_matrix(pruning: Pruning, workspace: Workspace) -> None:
-    """Write `correlations` as delimited text for review, unless no column varies."""
+    """Write `correlations` as delimited text to be looked over, unless no column varies."""
     if pruning.correlations.columns:
         workspace.write_delimited("correlations", pruning.correlations.square())
 
@@ -46,7 +46,8 @@ def abt_prune(
     table = build_base_table(spark, data_dir, AS_WRITTEN, campaign, workspace)
     pruning = Pruning.fit(table, NOT_FEATURES, threshold)
     workspace.write_table("pruned_base_table", select_columns(table, pruning.kept))
-    return small_frame(spark, pruning.verdicts, "column_name string, column_no int, verdict string, max_abs_corr double")
+    schema = "column_name string, column_no int, verdict string, max_abs_corr double"
+    return small_frame(spark, pruning.verdicts, schema)
 
 
 def abt_correlations(

@@ -6,7 +6,8 @@ from panelkit.schema import CATEGORY_COLUMNS, NUMERIC_COLUMNS
 _WITH_EARLY = f"{with_kept()}, early AS (SELECT * FROM kept WHERE month <= DATE '2019-01-01')"
 
 STANDARDIZE_FITTED = f"""{_WITH_EARLY},
-scales AS (SELECT {each("avg(@) AS @_mean, coalesce(nullif(stddev_pop(@), 0), 1) AS @_scale", NUMERIC_COLUMNS)} FROM early)
+scales AS (SELECT {each("avg(@) AS @_mean, coalesce(nullif(stddev_pop(@), 0), 1) AS @_scale", NUMERIC_COLUMNS)}
+    FROM early)
 SELECT client_id, month,
     {each("(@ - (SELECT @_mean FROM scales)) / (SELECT @_scale FROM scales) AS @", NUMERIC_COLUMNS)}
 FROM kept"""

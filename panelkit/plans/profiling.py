@@ -76,8 +76,8 @@ def history_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_last_digit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and clients by the last digit of the id, to check that ids are spread evenly."""
     rows = read_panel(spark, data_dir).where("client_id IS NOT NULL")
-    clients = derive(aggregate(rows, ["client_id"], {"n_rows": "count(*)"}), {"last_digit": last_character("client_id")})
-    return aggregate(clients, ["last_digit"], {"n_rows": "sum(n_rows)", "n_clients": "count(*)"})
+    clients = derive(rows.groupBy("client_id").count(), {"last_digit": last_character("client_id")})
+    return aggregate(clients, ["last_digit"], {"n_rows": "sum(count)", "n_clients": "count(*)"})
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge earlier models from their score log, on their own outcomes and on the current cohort."""
+"""Evaluate earlier models from their score log, on their own outcomes and on the current cohort."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the log loss of every model and split, which unlike the ROC area also judges calibration."""
+    """Compute the log loss of every model and split, which unlike the ROC area also reflects calibration."""
     return evaluation.log_loss(_read_scores(spark, data_dir), RUN)
 
 

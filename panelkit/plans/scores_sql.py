@@ -3,7 +3,7 @@
 from panelkit.plans.panel_sql import AT_CUTOFF, with_cohort
 
 _RUN = "model_name, split_name"
-_JUDGED = "(SELECT * FROM model_scores WHERE score IS NOT NULL AND outcome IN (0, 1))"
+_LABELLED = "(SELECT * FROM model_scores WHERE score IS NOT NULL AND outcome IN (0, 1))"
 _LATEST = """(SELECT model_name, client_id, score_id, score FROM model_scores WHERE score IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY model_name, client_id ORDER BY scored_at DESC, score_id DESC) = 1)"""
 
@@ -19,15 +19,16 @@ def _ranked(rows: str, groups: str) -> str:
 
 def _areas(rows: str, groups: str) -> str:
     """The ROC area of each group, from the rank sum of its positives."""
-    return f"""SELECT {groups}, count(*) FILTER (outcome = 1) AS n_positive, count(*) FILTER (outcome = 0) AS n_negative,
+    return f"""SELECT {groups},
+        count(*) FILTER (outcome = 1) AS n_positive, count(*) FILTER (outcome = 0) AS n_negative,
         (sum(mean_rank * outcome) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
     FROM {_ranked(rows, groups)} GROUP BY {groups}"""
 
 
-ROC_AUC = _areas(_JUDGED, _RUN)
+ROC_AUC = _areas(_LABELLED, _RUN)
 
 ROC_CURVE = f"""
-WITH steps AS (SELECT {_RUN}, score, sum(outcome) AS pos, sum(1 - outcome) AS neg FROM {_JUDGED} GROUP BY ALL),
+WITH steps AS (SELECT {_RUN}, score, sum(outcome) AS pos, sum(1 - outcome) AS neg FROM {_LABELLED} GROUP BY ALL),
 points AS (
     SELECT {_RUN}, score, sum(neg) OVER down / sum(neg) OVER run AS fpr, sum(pos) OVER down / sum(pos) OVER run AS tpr
     FROM steps WINDOW run AS (PARTITION BY {_RUN}), down AS (PARTITION BY {_RUN} ORDER BY score DESC)
@@ -43,7 +44,7 @@ UNION ALL SELECT DISTINCT {_RUN}, 0, NULL, 0, 0, 0 FROM points"""
 SCORE_LOG_LOSS = f"""
 SELECT {_RUN}, count(*) AS n_rows,
     -avg(ln(greatest(CASE outcome WHEN 1 THEN score ELSE 1 - score END, 1e-15))) AS log_loss
-FROM {_JUDGED} GROUP BY {_RUN}"""
+FROM {_LABELLED} GROUP BY {_RUN}"""
 
 SCORE_DECILES = f"""
 SELECT score_id, {_RUN}, client_id, score, 100 * mean_rank / n AS percentile, decile,
@@ -53,8 +54,8 @@ FROM {_ranked("model_scores WHERE score IS NOT NULL", _RUN)}"""
 DECILE_REPORT = f"""
 SELECT {_RUN}, decile, count(outcome) AS n_rows, count(*) FILTER (outcome = 1) AS n_positive,
     avg(outcome) AS positive_rate
-FROM (SELECT {_RUN}, unnest(range(1, 11))::INTEGER AS decile FROM (SELECT DISTINCT {_RUN} FROM {_JUDGED}))
-LEFT JOIN {_ranked(_JUDGED, _RUN)} USING ({_RUN}, decile)
+FROM (SELECT {_RUN}, unnest(range(1, 11))::INTEGER AS decile FROM (SELECT DISTINCT {_RUN} FROM {_LABELLED}))
+LEFT JOIN {_ranked(_LABELLED, _RUN)} USING ({_RUN}, decile)
 GROUP BY {_RUN}, decile"""
 
 TOP_SCORED_CLIENTS = f"""

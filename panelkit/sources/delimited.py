@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.fields import field_kind, fits, known_fields, matches, plainly_fits
-from panelkit.functions.sql import let, literal, literal_array
+from panelkit.functions.sql import let, literal, literal_array, quoted
 from panelkit.operators.columns import aggregate, derive, for_every_column
 
 DELIMITER = "|"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _TRAILER = r"\(([0-9]+) rows affected\)"
 _IS_TRAILER = f"(startswith(line_text, '(') AND {matches('line_text', _TRAILER)})"
@@ -34,7 +34,8 @@ class ExportFormat:
         """`line_id`, `file_name` and the typed values of every valid data line, repeats included."""
         valid = lines.where(f"{_IS_DATA} AND {self._fault()} IS NULL")
         fields = valid.selectExpr("line_id", "file_name", f"{known_fields('line_text', self.delimiter)} AS fields")
-        values = (f"try_cast(get(fields, {n}) AS {kind}) AS {name}" for n, (name, kind) in enumerate(self.types.items()))
+        columns = enumerate(self.types.items())
+        values = (f"try_cast(get(fields, {n}) AS {kind}) AS {quoted(name)}" for n, (name, kind) in columns)
         return fields.selectExpr("line_id", "file_name", *values)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
@@ -87,8 +88,9 @@ class ExportFormat:
 
 def read_header(lines: DataFrame, delimiter: str = DELIMITER) -> list[str]:
     """The column names in the first line that most files share; none if there are no files."""
-    first_lines = lines.where("line_no = 1").select(F.ltrim("line_text", F.lit(BYTE_ORDER_MARK)).alias("header"))
-    usual = first_lines.groupBy("header").count().orderBy(F.desc("count"), F.desc(F.length("header")), "header").first()
+    header = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "").alias("header")
+    headers = lines.where("line_no = 1").groupBy(header).count()
+    usual = headers.orderBy(F.desc("count"), F.desc(F.length("header")), "header").first()
     return usual.header.split(delimiter) if usual else []
 
 

@@ -1,6 +1,6 @@
 """Outputs that are safe to interrupt: every write goes to a new numbered folder and counts once it is marked.
 
-Nothing is overwritten or deleted, so a reader never sees half a write, and a job may replace a table that it is
+No file is overwritten or removed, so a reader never sees half a write, and a job may replace a table that it is
 still reading. One writer per table is assumed. Folders older than the latest full version can be expired freely.
 """
 
@@ -13,9 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
-from panelkit.operators.columns import select_columns
+from panelkit.operators.columns import names_of_type, select_columns
 from panelkit.operators.dedup import keep_first
 from panelkit.storage import Location
 
@@ -23,7 +23,8 @@ MAX_CHANGE_SETS = 12
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|changes)(?:-batch(?P<batch>\d+))?")
 _COMMIT_MARKER = "_COMMITTED"
-_SCHEMA_FILE = "_schema.json"
+_LAYOUT_FILE = "_layout.json"
+_DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -95,17 +96,25 @@ class StoredTable:
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, "full", batch)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert the rows, each replacing any stored row with its key. Their keys must be distinct and not null."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None) -> None:
+        """Insert the rows, each replacing any stored row with its key, and take out the `deleted` keys.
+
+        All these keys must be distinct and not null.
+        """
         if not self.keys:
             raise ValueError("An upsert needs the table's keys")
         current = self._current()
         if not current:
             self._write(rows, "full", batch)
-        elif len(current) > self.max_change_sets:
-            self._write(self._overlay(self._overlaid(current), rows), "full", batch)
+            return
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if deleted is not None:
+            markers = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        if len(current) > self.max_change_sets:
+            self._write(_overlay(self._overlaid(current), changes, self.keys), "full", batch)
         else:
-            self._write(rows, "changes", batch)
+            self._write(changes, "changes", batch)
 
     def _current(self) -> list[Version]:
         """The last full version and the change sets after it, oldest first."""
@@ -119,23 +128,33 @@ class StoredTable:
     def _overlaid(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"There is no table at {self.versions.root.path}")
-        base, *change_sets = (self._load(version.folder) for version in versions)
-        if len(change_sets) > 1:
-            numbered = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(change_sets))
-            change_sets = [keep_first(reduce(DataFrame.unionByName, numbered), self.keys, ["_age"]).drop("_age")]
-        return reduce(self._overlay, change_sets, base)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return select_columns(untouched.unionByName(changes), base.columns)
+        base, *change_sets = (_load(version) for version in versions)
+        if not change_sets:
+            return base
+        keys = _layout(versions[-1])["keys"]
+        if len(change_sets) == 1:
+            return _overlay(base, change_sets[0], keys)
+        aged = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(change_sets))
+        return _overlay(base, keep_first(reduce(DataFrame.unionByName, aged), keys, ["_age"]).drop("_age"), keys)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        # Amounts rarely repeat, and trying a dictionary for each takes a third of a wide table's writing time.
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in names_of_type(rows, DoubleType)}
         with self.versions.new(kind, batch) as folder:
-            rows.write.parquet(folder.path, partitionBy=list(self.partition_by) or None)
-            (folder / _SCHEMA_FILE).create(rows.schema.json())
-
-    @staticmethod
-    def _load(folder: Location) -> DataFrame:
-        schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).read_text()))
-        rows = folder.spark.read.schema(schema).parquet(folder.path)
-        return rows if rows.columns == schema.names else select_columns(rows, schema.names)
+            rows.write.options(**plain).parquet(folder.path, partitionBy=list(self.partition_by) or None)
+            (folder / _LAYOUT_FILE).create(json.dumps({"keys": list(self.keys), "schema": rows.schema.jsonValue()}))
+
+
+def _layout(version: Version) -> dict:
+    return json.loads((version.folder / _LAYOUT_FILE).read_text())
+
+
+def _load(version: Version) -> DataFrame:
+    schema = StructType.fromJson(_layout(version)["schema"])
+    rows = version.folder.spark.read.schema(schema).parquet(version.folder.path)
+    return rows if rows.columns == schema.names else select_columns(rows, schema.names)
+
+
+def _overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    untouched = base.join(changes.select(*keys), list(keys), "left_anti")
+    return select_columns(untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED)), base.columns)

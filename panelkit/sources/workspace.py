@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ class Workspace:
     root: Location
 
     @classmethod
-    def open(cls, spark: SparkSession, out_dir: str | None, job: str = "run") -> "Workspace":
+    def open(cls, spark: SparkSession, out_dir: str | None, job: str = "run") -> Self:
         """The workspace in `out_dir`, or without one, a new one for the job in the shared folder."""
         path = str(out_dir) if out_dir else new_shared_path(spark, job)
         logger.info("%s keeps its outputs in %s", job, path)

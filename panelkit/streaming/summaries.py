@@ -72,7 +72,8 @@ def stream_cohort_status(
     def update(rows: DataFrame, batch: int) -> None:
         _upsert_clients(table, rows, batch, facts, lambda clients: derive(clients, figures))
 
-    process_available(stream_table(spark, data_dir, "client_months", files_per_batch), update, workspace, "cohort_status")
+    panel = stream_table(spark, data_dir, "client_months", files_per_batch)
+    process_available(panel, update, workspace, "cohort_status")
     return table.read().drop("months")
 
 
@@ -94,7 +95,8 @@ def stream_client_money_stats(
         facts = {"spending": f"{CARD_SPENDING} / cer"}
         _upsert_clients(table, with_price_index(rows, price_index), batch, facts, _with_spending_statistics)
 
-    process_available(stream_table(spark, data_dir, "client_months", files_per_batch), update, workspace, "money_stats")
+    panel = stream_table(spark, data_dir, "client_months", files_per_batch)
+    process_available(panel, update, workspace, "money_stats")
     return table.read().drop("months")
 
 
@@ -109,15 +111,16 @@ def stream_month_summary(
     totals = workspace.table("month_totals")
     seen = workspace.table("seen_clients", KEY, partition_by=["month"])
     amounts = ("n_rows", "n_clients", "n_takers", "spending_sum")
+    per_client = {
+        "n_rows": "count(*)",
+        "took": "bool_or(target <=> 1)",
+        "spending_sum": f"coalesce(sum({CARD_SPENDING}), 0)",
+    }
 
     def update(rows: DataFrame, batch: int) -> None:
         if seen.has_batch(batch):
             return
-        clients = aggregate(
-            rows.where(HAS_KEY),
-            KEY,
-            {"n_rows": "count(*)", "took": "bool_or(target <=> 1)", "spending_sum": f"coalesce(sum({CARD_SPENDING}), 0)"},
-        )
+        clients = aggregate(rows.where(HAS_KEY), KEY, per_client)
         known = seen.read() if seen.exists() else clients.limit(0)
         matched = clients.join(known.selectExpr(*KEY, "took AS took_before"), list(KEY), "left")
         firsts = {"n_clients": "bigint(took_before IS NULL)", "n_takers": "bigint(took AND NOT took_before <=> true)"}
@@ -130,5 +133,6 @@ def stream_month_summary(
             totals.replace(aggregate(parts, ["month"], {name: f"sum({name})" for name in amounts}), batch)
         seen.upsert(increments.where("n_clients + n_takers > 0").select(*KEY, "took"), batch)
 
-    process_available(stream_table(spark, data_dir, "client_months", files_per_batch), update, workspace, "month_summary")
+    panel = stream_table(spark, data_dir, "client_months", files_per_batch)
+    process_available(panel, update, workspace, "month_summary")
     return totals.read()

@@ -2,14 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.schema import TABLE_TYPES
 from panelkit.session import get_session
+from panelkit.sources.workspace import Workspace
+
+Rows = DataFrame | pd.DataFrame | Iterable[Sequence]
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -26,6 +32,16 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def tables_at(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -46,8 +62,21 @@ def _spark_type(name: str) -> str:
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name.lower())
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    return [tuple(row) for row in df.collect()]
+def read_delimited(workspace: Workspace, name: str) -> pd.DataFrame:
+    files = sorted(Path(workspace.versions(name).latest().path).glob("*.csv"))
+    return pd.concat(pd.read_csv(file, sep="|") for file in files)
+
+
+def pairwise_auc(scores: pd.Series, labels: pd.Series) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    positives, negatives = (scores[labels == label].to_numpy() for label in (1, 0))
+    return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
+
+
+def rows_of(rows: Rows) -> list[tuple]:
+    if isinstance(rows, pd.DataFrame):
+        rows = rows.astype(object).where(rows.notna(), None).itertuples(index=False)
+    return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 
 def _is_close(left, right) -> bool:
@@ -64,11 +93,9 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else str(value) for value in row]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal rows in any order, floating values up to rounding."""
-    actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
-    )
+    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         if got != wanted:
