@@ -24,13 +24,14 @@ from panelkit.operators.ordering import (
     tied_ranks,
     with_cell,
 )
-from panelkit.operators.quantiles import sketched_quantiles
+from panelkit.operators.sketches import estimate_quantiles
 from panelkit.storage import materialize
 
 MIN_LIKELIHOOD = 1e-15
 
-# Evenly spaced quantiles that stand in for a distribution. With the sketch's own error of 0.1%, any share read from
+# Evenly spaced quantiles that stand in for a distribution. With a sketch error under 0.1%, any share read from
 # them is within 0.3% of the truth.
+_SKETCH_SIZE = 4_000
 _GRID_POINTS = 250
 _GRID = [(n + 0.5) / _GRID_POINTS for n in range(_GRID_POINTS)]
 
@@ -182,14 +183,15 @@ def _share_below(grid: str, score: str) -> str:
 
 def approx_roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The ROC area to within 0.006, from one scan that shuffles a quantile sketch for each class."""
+    classes = [f"if(outcome = {outcome}, score, NULL)" for outcome in (0, 1)]
     sketches = aggregate(
-        _with_outcome(scores),
+        estimate_quantiles(_with_outcome(scores), groups, classes, _GRID, _SKETCH_SIZE),
         groups,
         {
-            "n_positive": "count_if(outcome = 1)",
-            "n_negative": "count_if(outcome = 0)",
-            "positives": sketched_quantiles("if(outcome = 1, score, NULL)", _GRID),
-            "negatives": sketched_quantiles("if(outcome = 0, score, NULL)", _GRID),
+            "n_positive": "sum(if(column_no = 1, n_values, 0))",
+            "n_negative": "sum(if(column_no = 0, n_values, 0))",
+            "positives": "first(if(column_no = 1, estimates, NULL), true)",
+            "negatives": "first(if(column_no = 0, estimates, NULL), true)",
         },
     )
     beaten = f"aggregate(positives, 0D, (area, positive) -> area + {_share_below('negatives', 'positive')})"
@@ -205,7 +207,7 @@ def approx_score_deciles(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     edges = f"""transform(sequence(1, 9), n -> struct(
         grid[n * {_GRID_POINTS // 10}] AS at,
         {_share_below("grid", f"grid[n * {_GRID_POINTS // 10}]")} > n / 10 AS ties_above))"""
-    grids = aggregate(scored, groups, {"grid": sketched_quantiles("score", _GRID)})
+    grids = estimate_quantiles(scored, groups, ["score"], _GRID, _SKETCH_SIZE).withColumnRenamed("estimates", "grid")
     cuts = broadcast_if_small(materialize(grids.selectExpr(*groups, f"{edges} AS _edges")))
     passed = " + ".join(
         f"int(score > _edges[{n}].at OR (score = _edges[{n}].at AND _edges[{n}].ties_above))" for n in range(9)

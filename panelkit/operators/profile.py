@@ -19,12 +19,10 @@ from panelkit.operators.columns import (
 )
 from panelkit.operators.dedup import distinct_rows
 from panelkit.operators.ordering import row_numbers, running_sums
-from panelkit.operators.quantiles import sketched_quantiles, summarize
+from panelkit.operators.quantiles import summarize
+from panelkit.operators.sketches import estimate_distinct, estimate_quantiles
 from panelkit.storage import materialize
 
-# 2^14 registers give a standard error of 0.8%, so an estimate that is 5% off lies six deviations out.
-DISTINCT_SKETCH_BITS = 14
-
 
 def table_summary(df: DataFrame, distinct: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row: rows, columns, cells, a named exact distinct count per set of key columns, and distinct rows.
@@ -137,31 +135,17 @@ def describe_all(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
-    """Per column, the exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
-
-    def counts(name: str) -> str:
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS})"
-        return f"struct(count({name}) AS n_values, hll_sketch_estimate({sketch}) AS approx_distinct)"
-
-    summary = aggregate(df, [], {"counts": array_of(counts(quoted(name)) for name in df.columns)})
-    per_column = summary.selectExpr("posexplode(counts) AS (column_no, found)").select("column_no", "found.*")
-    return with_column_name(per_column, df.columns)
+    """Per column, the exact number of values and an estimate of the distinct ones."""
+    return for_every_column(estimate_distinct(df, map(quoted, df.columns)), df.columns).fillna(0)
 
 
 def approx_percentiles(
     df: DataFrame, groups: Sequence[str], columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """One row per group, column with values and percent: the exact `n_values` and an `estimate` from a sketch."""
-    probabilities = [percent / 100 for percent in percents]
-    sketches = array_of(
-        f"struct(count({name}) AS n_values, {sketched_quantiles(f'double({name})', probabilities)} AS estimates)"
-        for name in map(quoted, columns)
-    )
-    estimates = (
-        aggregate(df, groups, {"sketches": sketches})
-        .selectExpr(*groups, "posexplode(sketches) AS (column_no, sketch)")
-        .selectExpr(*groups, "column_no", "sketch.n_values", "posexplode(sketch.estimates) AS (n, estimate)")
-        .selectExpr(*groups, "column_no", f"{literal_array(percents)}[n] AS pct", "n_values", "estimate")
+    found = estimate_quantiles(df, groups, map(quoted, columns), [percent / 100 for percent in percents])
+    estimates = found.selectExpr("*", "posexplode(estimates) AS (n, estimate)").selectExpr(
+        *groups, "column_no", f"{literal_array(percents)}[n] AS pct", "n_values", "estimate"
     )
     return with_column_name(estimates, columns)
 

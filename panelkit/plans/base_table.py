@@ -91,15 +91,15 @@ def read_histories(spark: SparkSession, data_dir: str, campaign: Campaign) -> Da
 
 
 def store_base_table(
-    histories: DataFrame, recipe: Recipe, campaign: Campaign, workspace: Workspace, name: str = BASE_TABLE
+    histories: DataFrame, recipe: Recipe, campaign: Campaign, workspace: Workspace
 ) -> tuple[DataFrame, Bounds]:
-    """Build, store and check the flat base table. Returns it with the money bounds that were learned for it."""
+    """Build, check and store the flat base table. Returns it with the money bounds that were learned for it."""
     visible = recipe.visible(histories, campaign)
     report_unindexed(visible, workspace)
     bounds = fit_money_bounds(visible)
-    table = workspace.write_table(name, recipe.assemble(visible, bounds))
+    table = recipe.assemble(visible, bounds)
     require_unique(table, ["client_id"])
-    return table, bounds
+    return workspace.write_table(BASE_TABLE, table), bounds
 
 
 def build_base_table(

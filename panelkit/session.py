@@ -1,16 +1,21 @@
 """A Spark session for the command line and for tests. The library itself works with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A whole run generates several hundred classes, and the default cache of 100 would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Without a `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("panelkit").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("panelkit").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.sql import struct_of
 from panelkit.operators.columns import aggregate
+from panelkit.operators.dedup import keep_first
 from panelkit.plans.exports import PANEL_EXPORT
 from panelkit.plans.panel import HAS_KEY, kept_rows
 from panelkit.schema import DATA_COLUMNS, KEY
@@ -54,21 +55,27 @@ def stream_corrections_upsert(
 ) -> DataFrame:
     """Keep the newest correction of each client month, and count its corrections, whatever their order of arrival.
 
-    Maintains `restated_rows`. The stream's state holds the ids seen so far, so a redelivered message counts once.
+    Maintains `restated_rows`. `seen_corrections` remembers the ids so far, so a redelivered message counts once.
     """
     workspace = Workspace.open(spark, out_dir, "stream_corrections_upsert")
     table = workspace.table("restated_rows", KEY)
+    seen = workspace.table("seen_corrections", ["correction_id"])
 
-    def merge(corrections: DataFrame, batch: int) -> None:
-        # Reading a batch is what commits the stream's state, so it happens exactly once, also on a replay.
-        rows = materialize(_newest_with_count(corrections.selectExpr("*", "1L AS n_corrections")))
-        if table.has_batch(batch):
+    def merge(messages: DataFrame, batch: int) -> None:
+        if seen.has_batch(batch):
             return
-        if table.exists():
-            stored = table.read().join(rows.select(*KEY), list(KEY), "left_semi")
-            rows = _newest_with_count(rows.unionByName(stored))
-        table.upsert(rows, batch)
+        # A stream's own `dropDuplicates` would send all copies of a message to one task.
+        fresh = keep_first(messages.where(HAS_KEY), ["correction_id"], ["issued_at"])
+        fresh = materialize(fresh.join(seen.read(), "correction_id", "left_anti") if seen.exists() else fresh)
 
-    messages = stream_table(spark, data_dir, "month_corrections", files_per_batch)
-    process_available(messages.where(HAS_KEY).dropDuplicates(["correction_id"]), merge, workspace, "corrections")
+        # The rows go first: until `seen` has the batch, a replay finds the same fresh messages again.
+        if not table.has_batch(batch):
+            rows = fresh.selectExpr("*", "1L AS n_corrections")
+            if table.exists():
+                rows = rows.unionByName(table.read().join(fresh.select(*KEY).distinct(), list(KEY), "left_semi"))
+            table.upsert(_newest_with_count(rows), batch)
+        seen.upsert(fresh.select("correction_id"), batch)
+
+    feed = stream_table(spark, data_dir, "month_corrections", files_per_batch)
+    process_available(feed, merge, workspace, "corrections")
     return table.read().drop("issued_at")
