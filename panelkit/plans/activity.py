@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions import shares
 from panelkit.functions.scalars import guarded_ratio
-from panelkit.operators.columns import derive, names_matching, select_columns
+from panelkit.operators.columns import derive, drop_columns, names_matching, select_columns
 from panelkit.plans.panel import read_kept_rows
 from panelkit.schema import CARD_SPENDING, KEY, NUMERIC_COLUMNS
 
@@ -65,12 +65,12 @@ def with_fractional_shares(rows: DataFrame) -> DataFrame:
 
 def activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each client month's operations, transactions and payments, with each kind's whole percentage."""
-    return with_percent_shares(read_kept_rows(spark, data_dir, NUMERIC_COLUMNS)).drop(*NUMERIC_COLUMNS)
+    return drop_columns(with_percent_shares(read_kept_rows(spark, data_dir, NUMERIC_COLUMNS)), NUMERIC_COLUMNS)
 
 
 def activity_share_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each channel, transaction kind and payment kind its unrounded share of the client's month."""
-    return with_fractional_shares(read_kept_rows(spark, data_dir, NUMERIC_COLUMNS)).drop(*NUMERIC_COLUMNS)
+    return drop_columns(with_fractional_shares(read_kept_rows(spark, data_dir, NUMERIC_COLUMNS)), NUMERIC_COLUMNS)
 
 
 def debit_credit_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

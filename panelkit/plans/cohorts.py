@@ -15,15 +15,16 @@ from panelkit.campaign import DEFAULT_CAMPAIGN, EXCLUDING_PRODUCTS, Campaign
 from panelkit.errors import DataCheckError
 from panelkit.functions.sql import array_of, is_in, literal, struct_of
 from panelkit.operators import sampling
-from panelkit.operators.columns import aggregate, derive, measure, stack, with_column_name
+from panelkit.operators.columns import aggregate, derive, measure, small_frame, stack, with_column_name
 from panelkit.operators.joins import join_with_suffixes
-from panelkit.plans.panel import MISSING, kept_rows, read_kept_rows, read_panel, snapshot, with_price_index
+from panelkit.plans.panel import HAS_KEY, MISSING, kept_rows, read_kept_rows, read_panel, snapshot, with_price_index
 from panelkit.schema import AVERAGE_BALANCE, CARD_SPENDING, DEBIT_COUNT, TEXT_COLUMNS
 from panelkit.sources.tables import read_table
 from panelkit.storage import materialize
 
 __all__ = [
     "eligible_cohort",
+    "cohort_funnel",
     "window_label",
     "period_roles",
     "prediction_months_side_by_side",
@@ -113,6 +114,18 @@ def eligible_cohort(spark: SparkSession, data_dir: str, *, campaign: Campaign =
     return eligible_rows(kept_rows(read_panel(spark, data_dir)), campaign)
 
 
+def cohort_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    expected_clients: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Count rows and clients at each stage from the typed panel to the cohort, failing on an unexpected figure."""
+    keyed = read_panel(spark, data_dir).where(HAS_KEY)
+    return small_frame(spark, count_stages(keyed, kept_rows(keyed), campaign, expected_clients), STAGE_SCHEMA)
+
+
 def window_label(spark: SparkSession, data_dir: str, *, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Label every client, eligible or not, and count the prediction months that the label rests on."""
     label = {"tgt": f"max({campaign.took_offer})", "window_rows": f"int(count_if({campaign.in_prediction_window}))"}

@@ -5,6 +5,30 @@ from panelkit.schema import TEXT_COLUMNS
 
 ELIGIBLE_COHORT = f"{with_cohort()} SELECT * FROM cohort"
 
+
+def funnel(panel: str) -> str:
+    """A query for the rows and clients of a raw panel at each stage."""
+    stages = {
+        "loaded": f"{panel} WHERE client_id IS NOT NULL AND month IS NOT NULL",
+        "deduplicated": "kept",
+        "nine_months": "complete",
+        "no_cobranding": "without_card",
+        "no_package": "cohort",
+    }
+    counts = " UNION ALL ".join(
+        f"""SELECT {n} AS stage_no, '{stage}' AS stage, count(*) AS n_rows, count(DISTINCT client_id) AS n_clients
+        FROM {rows}"""
+        for n, (stage, rows) in enumerate(stages.items(), start=1)
+    )
+    return f"""{with_cohort(panel)},
+    complete AS (SELECT * FROM kept QUALIFY count(*) OVER (PARTITION BY client_id) = 9),
+    without_card AS (SELECT * FROM complete
+        WHERE client_id IN (SELECT client_id FROM kept WHERE {AT_CUTOFF} AND creditcard_cobranding = 'No'))
+    {counts}"""
+
+
+COHORT_FUNNEL = funnel("client_months")
+
 WINDOW_LABEL = f"""{with_kept()}
 SELECT client_id, {LABEL} AS tgt, (count(*) FILTER ({IN_PREDICTION_WINDOW}))::INTEGER AS window_rows
 FROM kept GROUP BY client_id"""

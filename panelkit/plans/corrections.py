@@ -65,21 +65,18 @@ def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def corrected_rows(panel: DataFrame, winners: DataFrame, clients: DataFrame) -> DataFrame:
     """The corrected panel of the given clients, who must include all those of the winning corrections.
 
-    A replaced row keeps its place in the order of arrival. New rows follow all others, by correction.
+    `row_seq` is renumbered within each client: a replaced row keeps its place, and new rows follow by correction.
     """
     if has_at_most(clients, MAX_BROADCAST_ROWS):
-        kept = materialize(kept_rows(panel.join(F.broadcast(clients), "client_id", "left_semi")))
+        kept = kept_rows(panel.join(F.broadcast(clients), "client_id", "left_semi"))
     else:
         # A shuffle by client is only balanced once the repeats are gone.
-        kept = materialize(kept_rows(panel).join(clients, "client_id", "left_semi"))
-    last_row = measure(kept, {"last": "coalesce(max(row_seq), 0)"})["last"]
-    first_id = measure(winners, {"first": "coalesce(min(correction_id), 0)"})["first"]
-    restated = derive(
-        winners.join(kept.select(*KEY, "row_seq"), list(KEY), "left"),
-        {"row_seq": f"coalesce(row_seq, correction_id - ({first_id}) + {last_row + 1})"},
-    )
-    unchanged = kept.join(winners.select(*KEY), list(KEY), "left_anti")
-    return unchanged.unionByName(select_columns(restated, panel.columns))
+        kept = kept_rows(panel).join(clients, "client_id", "left_semi")
+    both = kept.unionByName(winners, allowMissingColumns=True).repartition("client_id")
+    placed = derive(both, {"row_seq": "max(row_seq) OVER (PARTITION BY client_id, month)"})
+    current = keep_first(placed, KEY, [F.desc_nulls_last("correction_id")])
+    arrival = "bigint(row_number() OVER (PARTITION BY client_id ORDER BY row_seq NULLS LAST, correction_id))"
+    return select_columns(derive(current, {"row_seq": arrival}), panel.columns)
 
 
 def _largest_clipped(bounds: Bounds, n_months: int) -> str:

@@ -1,6 +1,7 @@
 """The results of the export jobs in DuckDB SQL."""
 
-from panelkit.plans.panel_sql import AT_CUTOFF, each, union_of, with_cohort
+from panelkit.plans.cohorts_sql import funnel
+from panelkit.plans.panel_sql import each, union_of
 from panelkit.plans.profiling_sql import text_description
 from panelkit.schema import DATA_COLUMNS, DATA_TYPES
 
@@ -50,23 +51,7 @@ SELECT file_name, count(*) FILTER (is_data) AS n_data_lines, count(reason) FILTE
         ELSE 'count_differs' END AS status
 FROM {_LINES} GROUP BY file_name"""
 
-_STAGES = " UNION ALL ".join(
-    f"""SELECT {n} AS stage_no, '{stage}' AS stage, count(*) AS n_rows, count(DISTINCT client_id) AS n_clients
-    FROM {rows}"""
-    for n, stage, rows in [
-        (1, "loaded", _VALID_ROWS),
-        (2, "deduplicated", "kept"),
-        (3, "nine_months", "complete"),
-        (4, "no_cobranding", "without_card"),
-        (5, "no_package", "cohort"),
-    ]
-)
-
-EXPORT_COHORT_FUNNEL = f"""{with_cohort(EXPORTED_PANEL)},
-complete AS (SELECT * FROM kept QUALIFY count(*) OVER (PARTITION BY client_id) = 9),
-without_card AS (SELECT * FROM complete
-    WHERE client_id IN (SELECT client_id FROM kept WHERE {AT_CUTOFF} AND creditcard_cobranding = 'No'))
-{_STAGES}"""
+EXPORT_COHORT_FUNNEL = funnel(EXPORTED_PANEL)
 
 EXPORT_DEBIT_BANDS = f"""
 SELECT line_id, client_id, coalesce(savingaccount_debits_transactions > 100, false)::INTEGER AS over_100,

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let Spark remove its own checkpoints once no frame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A whole run generates several hundred classes, and the default cache of 100 would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide plans.

@@ -30,18 +30,28 @@ class ExportFormat:
     required: Sequence[str] = ()
     delimiter: str = DELIMITER
 
+    def checked_rows(self, lines: DataFrame) -> DataFrame:
+        """`line_id` and `file_name` of every data line, with its typed values if it is valid and else its `reject`.
+
+        Storing this lets `only_valid` and `only_rejects` share one pass over the text.
+        """
+        fields = derive(lines.where(_IS_DATA), {"fault": self._fault()}).selectExpr(
+            "line_id",
+            "file_name",
+            "if(fault IS NULL, NULL, struct(line_no, fault.*, line_text)) AS reject",
+            f"if(fault IS NULL, {known_fields('line_text', self.delimiter)}, NULL) AS fields",
+        )
+        return fields.selectExpr("line_id", "file_name", "reject", *self._values())
+
     def valid_rows(self, lines: DataFrame) -> DataFrame:
         """`line_id`, `file_name` and the typed values of every valid data line, repeats included."""
         valid = lines.where(f"{_IS_DATA} AND {self._fault()} IS NULL")
         fields = valid.selectExpr("line_id", "file_name", f"{known_fields('line_text', self.delimiter)} AS fields")
-        columns = enumerate(self.types.items())
-        values = (f"try_cast(get(fields, {n}) AS {kind}) AS {quoted(name)}" for n, (name, kind) in columns)
-        return fields.selectExpr("line_id", "file_name", *values)
+        return fields.selectExpr("line_id", "file_name", *self._values())
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """Every invalid data line, unchanged, with its `n_fields`, the first `reason` and any `bad_column`."""
-        judged = derive(lines.where(_IS_DATA), {"fault": self._fault()}).where("fault IS NOT NULL")
-        return judged.select("line_id", "file_name", "line_no", "fault.*", "line_text")
+        return only_rejects(self.checked_rows(lines))
 
     def reconcile(self, lines: DataFrame) -> DataFrame:
         """One row per file: its data lines, the invalid ones, and whether its last trailer agrees with them."""
@@ -66,6 +76,10 @@ class ExportFormat:
             WHEN declared_rows = n_data_lines THEN 'ok' ELSE 'count_differs' END"""
         return derive(files, {"status": status})
 
+    def _values(self) -> list[str]:
+        columns = enumerate(self.types.items())
+        return [f"try_cast(get(fields, {n}) AS {kind}) AS {quoted(name)}" for n, (name, kind) in columns]
+
     def _fault(self) -> str:
         """What is wrong with a line, as a struct, or null."""
         names, kinds = list(self.types), list(self.types.values())
@@ -86,6 +100,14 @@ class ExportFormat:
         return f"if({plainly_fits('line_text', shapes, self.delimiter)}, NULL, {diagnosis})"
 
 
+def only_valid(checked: DataFrame) -> DataFrame:
+    return checked.where("reject.reason IS NULL").drop("reject")
+
+
+def only_rejects(checked: DataFrame) -> DataFrame:
+    return checked.where("reject.reason IS NOT NULL").select("line_id", "file_name", "reject.*")
+
+
 def read_header(lines: DataFrame, delimiter: str = DELIMITER) -> list[str]:
     """The column names in the first line that most files share; none if there are no files."""
     header = F.regexp_replace("line_text", f"^{BYTE_ORDER_MARK}", "").alias("header")
