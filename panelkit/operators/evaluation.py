@@ -17,6 +17,7 @@ from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.ordering import (
     RangeBuckets,
     across_cells,
+    per_cell,
     running_sums,
     sum_before,
     sum_overall,
@@ -61,7 +62,7 @@ def _steps(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _cell_totals(steps: DataFrame, **more: str) -> DataFrame:
     """One row per `_cell`, whose `wins` now count the positives of earlier cells too."""
-    totals = aggregate(steps, ["_cell"], {"pos": "sum(pos)", "neg": "sum(neg)", "wins": "sum(wins)", **more})
+    totals = per_cell(steps, {"pos": "sum(pos)", "neg": "sum(neg)", "wins": "sum(wins)", **more})
     placed = totals.withColumn("tp_before", sum_before("pos", across_cells()))
     return derive(placed, {"wins": "wins + double(neg) * tp_before"})
 
@@ -69,7 +70,7 @@ def _cell_totals(steps: DataFrame, **more: str) -> DataFrame:
 def roc_auc(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The exact `auc` with `n_positive` and `n_negative`. Ties count half; a single class gives null."""
     areas = aggregate(
-        derive(_cell_totals(_steps(scores, groups)), {"_group": "_cell.group"}),
+        _cell_totals(_steps(scores, groups)),
         ["_group"],
         {"n_positive": "sum(pos)", "n_negative": "sum(neg)", "wins": "sum(wins)"},
     )

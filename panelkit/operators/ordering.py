@@ -73,9 +73,14 @@ def with_cell(df: DataFrame, groups: Sequence[str], bucket: Column) -> DataFrame
     return df.withColumn("_cell", F.struct(group.alias("group"), bucket.alias("bucket")))
 
 
+def per_cell(cells: DataFrame, aggregates: Mapping[str, str], parts: Sequence[str] = ()) -> DataFrame:
+    """Aggregate by `_cell` and any finer keys. `_group` becomes a column, so windows over it share one shuffle."""
+    return derive(aggregate(cells, ["_cell", *parts], aggregates), {"_group": "_cell.group"})
+
+
 def across_cells() -> WindowSpec:
-    """The window over a table with one row per `_cell`: a group's buckets, in order."""
-    return Window.partitionBy("_cell.group").orderBy("_cell.bucket")
+    """The window over a result of `per_cell`: a group's buckets, in order."""
+    return Window.partitionBy("_group").orderBy("_cell.bucket")
 
 
 def sum_before(amount: str | Column, window: WindowSpec) -> Column:
@@ -103,7 +108,7 @@ def running_sums(
     may pass a `bucket` that never falls along the order, which saves sampling them.
     """
     cells = with_cell(df, groups, RangeBuckets.fit(df, order).number if bucket is None else bucket)
-    offsets = aggregate(cells, ["_cell"], {name: f"sum({amount})" for name, amount in amounts.items()}).select(
+    offsets = per_cell(cells, {name: f"sum({amount})" for name, amount in amounts.items()}).select(
         "_cell",
         F.struct(*(sum_before(name, across_cells()).alias(name) for name in amounts)).alias("_before"),
         *(sum_overall(name, across_cells()).alias(f"{name}_total") for name in amounts),
@@ -131,10 +136,10 @@ def tied_ranks(df: DataFrame, groups: Sequence[str], value: str, tiebreak: str)
     # A value that spills over a cut point gets a part of its own in each bucket, so its parts can be added up.
     parts = cells.withColumn("_part", F.struct(F.when(buckets.is_split(F.col("_cell.bucket")), F.expr(value))))
 
-    in_group = Window.partitionBy("_cell.group").orderBy("_cell.bucket", "_lowest")
-    of_value = Window.partitionBy("_cell.group", "_lowest")
+    in_group = Window.partitionBy("_group").orderBy("_cell.bucket", "_lowest")
+    of_value = Window.partitionBy("_group", "_lowest")
     offsets = (
-        aggregate(parts, ["_cell", "_part"], {"_size": "count(*)", "_lowest": f"min({value})"})
+        per_cell(parts, {"_size": "count(*)", "_lowest": f"min({value})"}, ["_part"])
         .withColumns({"_before": sum_before("_size", in_group), "group_size": sum_overall("_size", in_group)})
         .withColumn("_before_ties", F.min("_before").over(of_value))
         .withColumn("_ties_elsewhere", F.sum("_size").over(of_value) - F.col("_size"))

@@ -80,7 +80,7 @@ def _locate_ranks(banded: DataFrame, groups: list[str], positions: Sequence[str]
         }
     )
     is_wanted = " OR ".join(_covers(f"{side}({position})") for position in positions for side in ("floor", "ceil"))
-    squares = "sum(size * (spread + pow(try_divide(total, size) - mean, 2)))"
+    squares = "if(min(minimum) = max(maximum), 0D, sum(size * (spread + pow(try_divide(total, size) - mean, 2))))"
     return aggregate(
         placed,
         groups,

@@ -14,7 +14,7 @@ from panelkit.operators.encoding import Encoder
 from panelkit.operators.ordering import row_numbers
 from panelkit.operators.outliers import Bounds
 from panelkit.plans.base_table import POINT_IN_TIME, read_histories, store_base_table
-from panelkit.plans.experiment import DEFAULT_BOOSTING, encode_examples, usable_features
+from panelkit.plans.experiment import DEFAULT_BOOSTING, encode_examples, trim_for_trees
 from panelkit.plans.histories import cohort_histories
 from panelkit.plans.panel import read_panel
 from panelkit.plans.preparation import NOT_FEATURES, fit_encoder
@@ -39,8 +39,7 @@ class PropensityModel:
     def train(cls, histories: DataFrame, campaign: Campaign, boosting: Boosting, workspace: Workspace) -> Self:
         """Fit on all the cohort's clients, from what was known about them at the cutoff."""
         table, bounds = store_base_table(histories, POINT_IN_TIME, campaign, workspace)
-        encoder = fit_encoder(table, Pruning.fit(table, NOT_FEATURES))
-        features = usable_features(encoder, boosting.min_leaf)
+        encoder, features = trim_for_trees(fit_encoder(table, Pruning.fit(table, NOT_FEATURES)), boosting)
         training = TrainingSet.prepare(encode_examples(table, encoder), features, "client_id")
         return cls(bounds, encoder, training.fit(boosting))
 

@@ -71,7 +71,7 @@ def abt_encode(
     table = build_base_table(spark, data_dir, AS_WRITTEN, campaign, workspace)
     encoder = fit_encoder(table, Pruning.fit(table, NOT_FEATURES))
     matrix = workspace.write_table("feature_matrix", encoder.transform(table, "client_id", ["tgt"]))
-    names = workspace.write_table("feature_names", encoder.feature_names().drop("n_rows"))
+    names = workspace.write_table("feature_names", encoder.feature_names())
     cells = matrix.selectExpr("client_id", "tgt", "posexplode(features) AS (position, feature_value)")
     return look_up(cells, names, ["position"]).select("client_id", "feature", "feature_value", "tgt")
 

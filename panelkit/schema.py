@@ -6,7 +6,11 @@ KEY = ("client_id", "month")
 
 DATE_COLUMNS = ("month", "first_product_dt", "last_product_dt")
 
-ACCOUNT_COLUMNS = (
+# The flags and categories, in table order.
+TEXT_COLUMNS = (
+    "creditcard_cobranding",
+    "package_active",
+    "creditcard_premium",
     "creditcard_active",
     "loan_active",
     "mortgage_active",
@@ -15,49 +19,36 @@ ACCOUNT_COLUMNS = (
     "savingaccount_active_dollar",
     "debitcard_active",
     "investment_active",
-)
-
-INSURANCE_COLUMNS = (
     "insurance_life",
     "insurance_home",
     "insurance_accidents",
     "insurance_mobile",
     "insurance_atm",
     "insurance_unemployment",
-)
-
-PROFILE_COLUMNS = ("sex", "client_age_grp", "mobile", "email", "region", "creditcard_product")
-
-TEXT_COLUMNS = (
-    "creditcard_cobranding",
-    "package_active",
-    "creditcard_premium",
-    *ACCOUNT_COLUMNS,
-    *INSURANCE_COLUMNS,
-    *PROFILE_COLUMNS,
+    "sex",
+    "client_age_grp",
+    "mobile",
+    "email",
+    "region",
+    "creditcard_product",
 )
 CATEGORY_COLUMNS = ("sex", "client_age_grp", "region", "creditcard_product")
 FLAG_COLUMNS = tuple(name for name in TEXT_COLUMNS if name not in CATEGORY_COLUMNS)
+INSURANCE_COLUMNS = tuple(name for name in FLAG_COLUMNS if name.startswith("insurance_"))
 
+# The columns that describe a client, in base table order: the dates, and all text but `package_active`.
 IDENTITY_COLUMNS = (
     *DATE_COLUMNS,
     "creditcard_premium",
     "creditcard_cobranding",
-    *ACCOUNT_COLUMNS,
-    *INSURANCE_COLUMNS,
-    *PROFILE_COLUMNS,
+    *TEXT_COLUMNS[TEXT_COLUMNS.index("creditcard_active") :],
 )
 
-FIRST_BALANCE = "savingaccount_balance_firstdate"
-LAST_BALANCE = "savingaccount_balance_lastdate"
-AVERAGE_BALANCE = "savingaccount_balance_average"
-CARD_SPENDING = "creditcard_total_spending"
-DEBIT_COUNT = "savingaccount_debits_transactions"
-
+# The amounts, at each month's prices, in table order.
 MONEY_COLUMNS = (
-    FIRST_BALANCE,
-    LAST_BALANCE,
-    AVERAGE_BALANCE,
+    "savingaccount_balance_firstdate",
+    "savingaccount_balance_lastdate",
+    "savingaccount_balance_average",
     "savingaccount_salary_payment_amount",
     "savingaccount_transfer_in_amount",
     "savingaccount_atm_extraction_amount",
@@ -70,21 +61,32 @@ MONEY_COLUMNS = (
     "savingaccount_debits_amounts",
     "creditcard_balance_arg",
     "creditcard_total_limit",
-    CARD_SPENDING,
+    "creditcard_total_spending",
 )
 
-# The lowest credible amount of each money column.
-MONEY_FLOORS = {name: 150.0 if name == AVERAGE_BALANCE else 0.0 for name in MONEY_COLUMNS}
-
-OPERATIONS_COLUMNS = ("operations_web", "operations_mobile", "operations_branch", "operations_atm", "operations_telex")
-
+# The monthly counts, in table order.
 COUNT_COLUMNS = (
-    DEBIT_COUNT,
+    "savingaccount_debits_transactions",
     "creditcard_payment_external",
     "savingaccount_credits_transactions",
     "savingaccount_service_payment_transactions",
-    *OPERATIONS_COLUMNS,
+    "operations_web",
+    "operations_mobile",
+    "operations_branch",
+    "operations_atm",
+    "operations_telex",
 )
+OPERATIONS_COLUMNS = tuple(name for name in COUNT_COLUMNS if name.startswith("operations_"))
+
+# Short names for columns that several jobs single out.
+FIRST_BALANCE = "savingaccount_balance_firstdate"
+LAST_BALANCE = "savingaccount_balance_lastdate"
+AVERAGE_BALANCE = "savingaccount_balance_average"
+CARD_SPENDING = "creditcard_total_spending"
+DEBIT_COUNT = "savingaccount_debits_transactions"
+
+# The lowest credible amount of each money column.
+MONEY_FLOORS = {name: 150.0 if name == AVERAGE_BALANCE else 0.0 for name in MONEY_COLUMNS}
 
 NUMERIC_COLUMNS = MONEY_COLUMNS + COUNT_COLUMNS
 

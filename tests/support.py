@@ -23,8 +23,6 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 def local_session() -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
-        # Tests run many short queries, for which the optimizing JIT compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -148,6 +148,13 @@ def test_levels_encode_alike_inline_and_by_join(spark, max_inline):
     assert_same_rows(levels.transform(new, ["id"]).select("id", "hot_positions"), [(1, [1, 3]), (2, [0, 2]), (3, [])])
 
 
+def test_rare_levels_can_be_left_out(spark):
+    df = small_frame(spark, enumerate("abbcdd"), "id int, x string")
+    levels = Levels.fit(df, ["x"]).without_rare(2)
+    assert_same_rows(levels.table.select("value", "position"), [("b", 0), ("d", 1)])
+    assert levels.size == 2
+
+
 def test_a_saved_encoder_applies_to_other_rows(spark, tmp_path):
     schema = "id int, kind string, since date, amount double"
     seen = small_frame(spark, [(1, "b.1", date(1970, 1, 2), 0), (2, "a", None, 4)], schema)
