@@ -22,7 +22,10 @@ _JOB_OPTIONS = {
 
 
 def _campaign(text: str) -> Campaign:
-    return Campaign(date.fromisoformat(text))
+    try:
+        return Campaign(date.fromisoformat(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _stage_counts(text: str) -> dict[str, int]:
@@ -52,8 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.job is None:
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
     if args.data is None:
         parser.error("a job needs --data")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.sql import literal, quoted
+from panelkit.functions.sql import literal, quoted, struct_of
 from panelkit.operators.columns import aggregate, derive, measure, select_columns
+from panelkit.operators.dedup import keep_first
 from panelkit.operators.ordering import RangeBuckets
 
 
@@ -36,19 +37,28 @@ def fill_forward(df: DataFrame, key: str, order: Sequence[str], columns: Sequenc
     """
     buckets = RangeBuckets.fit(df, [quoted(name) for name in (key, *order)])
     rows = df.withColumn("_bucket", buckets.number)
-    place = [quoted(name) for name in order]
+    place = ", ".join(map(quoted, order))
 
     def carried(window: str) -> dict[str, str]:
         return {name: f"last({quoted(name)}, true) OVER ({window})" for name in columns}
 
-    # One order column at a time, finest first: comparing plain values is several times cheaper than structs.
-    last_known = rows.where(buckets.is_split(F.col("_bucket")))
-    for depth in reversed(range(len(order))):
-        latest = {name: f"max_by({quoted(name)}, if({quoted(name)} IS NULL, NULL, {place[depth]}))" for name in columns}
-        last_known = aggregate(last_known, [key, "_bucket", *order[:depth]], latest)
+    split_keys = rows.where(buckets.is_split(F.col("_bucket")))
+    last_known = _last_known(split_keys, [key, "_bucket"], order, columns)
     earlier_buckets = f"PARTITION BY {quoted(key)} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     seeds = derive(last_known, {**carried(earlier_buckets), "_is_row": "false"})
 
     seeded = derive(rows, {"_is_row": "true"}).unionByName(seeds, allowMissingColumns=True)
-    earlier_rows = f"PARTITION BY {quoted(key)}, _bucket ORDER BY _is_row, {', '.join(place)} ROWS UNBOUNDED PRECEDING"
+    earlier_rows = f"PARTITION BY {quoted(key)}, _bucket ORDER BY _is_row, {place} ROWS UNBOUNDED PRECEDING"
     return select_columns(derive(seeded, carried(earlier_rows)).where("_is_row"), df.columns)
+
+
+def _last_known(df: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each column's last known value per group.
+
+    Of the rows that lack the same columns only the last can matter, which leaves the wide aggregate very few rows.
+    """
+    gaps = "concat(" + ", ".join(f"if({quoted(name)} IS NULL, '-', '+')" for name in columns) + ")"
+    candidates = keep_first(derive(df, {"_gaps": gaps}), [*groups, "_gaps"], [F.desc(name) for name in order])
+    place = struct_of(map(quoted, order))
+    latest = {name: f"max_by({quoted(name)}, if({quoted(name)} IS NULL, NULL, {place}))" for name in columns}
+    return aggregate(candidates, groups, latest)

@@ -1,6 +1,6 @@
 """Apply restated and late rows to a stored panel and a stored base table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.campaign import DEFAULT_CAMPAIGN, Campaign
@@ -11,7 +11,7 @@ from panelkit.operators.dedup import keep_first, require_unique
 from panelkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
 from panelkit.operators.outliers import Bounds
 from panelkit.plans.base_table import AS_WRITTEN, BASE_TABLE, packed, store_base_table
-from panelkit.plans.histories import cohort_histories
+from panelkit.plans.histories import cohort_histories, report_unindexed
 from panelkit.plans.money import fit_money_bounds
 from panelkit.plans.panel import HAS_KEY, kept_rows, read_panel
 from panelkit.schema import DATA_COLUMNS, KEY, MONEY_COLUMNS
@@ -25,14 +25,9 @@ __all__ = ["panel_upsert", "abt_refresh"]
 HISTORIES = "histories"
 
 
-def newest_first() -> list[Column]:
-    """The order in which corrections of one client month take precedence."""
-    return [F.desc("issued_at"), F.desc("correction_id")]
-
-
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The newest correction of each client month. Those that lack a key are ignored."""
-    return keep_first(corrections.where(HAS_KEY), KEY, newest_first())
+    """The newest correction of each client month, computed once. Those that lack a key are ignored."""
+    return materialize(keep_first(corrections.where(HAS_KEY), KEY, [F.desc("issued_at"), F.desc("correction_id")]))
 
 
 def merge_corrections(table: StoredTable, corrections: DataFrame) -> None:
@@ -40,8 +35,9 @@ def merge_corrections(table: StoredTable, corrections: DataFrame) -> None:
 
     Only the table's keys and stamps are read, and only changed rows are written.
     """
-    stamps = table.read().selectExpr(*KEY, "row_seq", "struct(issued_at, correction_id) AS stored_stamp")
-    matched = winning_corrections(corrections).join(stamps, list(KEY), "left")
+    winners = winning_corrections(corrections)
+    stamps = table.matching(winners).selectExpr(*KEY, "row_seq", "struct(issued_at, correction_id) AS stored_stamp")
+    matched = winners.join(stamps, list(KEY), "left")
     newer = matched.where("stored_stamp.issued_at IS NULL OR struct(issued_at, correction_id) > stored_stamp")
     table.upsert(newer.drop("stored_stamp"))
 
@@ -98,13 +94,15 @@ def refresh_base_table(
     uncorrected client's row stays if they leave its largest amounts as stored, since then no smaller amount is
     clipped differently either.
     """
-    winners = materialize(winning_corrections(corrections))
+    winners = winning_corrections(corrections)
     corrected = materialize(winners.select("client_id").distinct())
     regrouped = cohort_histories(corrected_rows(panel, winners, corrected), price_index, campaign)
     others = workspace.table(HISTORIES).read().join(broadcast_if_small(corrected), "client_id", "left_anti")
     histories = materialize(
         others.withColumn("is_corrected", F.lit(False)).unionByName(regrouped.withColumn("is_corrected", F.lit(True)))
     )
+    require_unique(histories, ["client_id"])
+    report_unindexed(histories, workspace)
     bounds = fit_money_bounds(histories)
 
     table = workspace.table(BASE_TABLE, ["client_id"])
@@ -115,10 +113,7 @@ def refresh_base_table(
     is_stale = f"is_corrected OR NOT stored_largest <=> {_largest_clipped(bounds, campaign.history_length)}"
     stale = histories.join(stored, "client_id", "left").where(is_stale)
     table.upsert(AS_WRITTEN.assemble(stale, bounds), deleted=changes.where("change = 'left'"))
-
-    after = table.read()
-    require_unique(after, ["client_id"])
-    return after
+    return table.read()
 
 
 def report_changes(before: DataFrame, after: DataFrame, workspace: Workspace) -> DataFrame:
@@ -139,7 +134,8 @@ def abt_refresh(
 ) -> DataFrame:
     """Update the stored base table after corrections, to exactly what a full rebuild would give.
 
-    The first run stores `histories` and `base_table` of the uncorrected panel; later runs start from them.
+    The first run stores `histories` and `base_table` of the uncorrected panel; later runs start from them, so the
+    panel itself must stay the same and the feed may only grow.
     """
     workspace = Workspace.open(spark, out_dir, "abt_refresh")
     panel, price_index = read_panel(spark, data_dir), read_table(spark, data_dir, "price_index")

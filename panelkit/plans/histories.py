@@ -65,4 +65,4 @@ def monthly_money(histories: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def report_unindexed(histories: DataFrame, workspace: Workspace) -> None:
     """List the rows whose month has no inflation index in `unindexed_rows`; their real values are null."""
     months = histories.selectExpr("client_id", "inline(filter(months, entry -> entry.cer IS NULL))")
-    workspace.set_aside("unindexed_rows", months.select("row_seq", *KEY))
+    workspace.set_aside("unindexed_rows", months.select(*KEY))

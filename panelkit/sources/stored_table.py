@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from panelkit.errors import DataCheckError
 from panelkit.operators.columns import names_of_type, select_columns
 from panelkit.operators.dedup import keep_first
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.storage import Location
 
 MAX_CHANGE_SETS = 12
@@ -87,12 +89,19 @@ class StoredTable:
     def has_batch(self, batch: int) -> bool:
         """Whether a stream's batch is already in the table, as when it is replayed after a stop."""
         tagged = (version.batch for version in self.versions.committed() if version.batch is not None)
-        return next(tagged, -1) >= batch
+        latest = next(tagged, -1)
+        if batch < latest:
+            raise DataCheckError(f"{self.versions.root.path} is at batch {latest}, ahead of its stream at {batch}")
+        return batch == latest
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._overlaid(self._current())
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with the given ones. For few keys, the table is not shuffled."""
+        return self.read().join(broadcast_if_small(rows.select(*self.keys)), list(self.keys), "left_semi")
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, "full", batch)
 
@@ -116,6 +125,11 @@ class StoredTable:
         else:
             self._write(changes, "changes", batch)
 
+    def compact(self) -> None:
+        """Fold all change sets into a full version, which spares later readers a join."""
+        if len(self._current()) > 1:
+            self.replace(self.read(), next(self.versions.committed()).batch)
+
     def _current(self) -> list[Version]:
         """The last full version and the change sets after it, oldest first."""
         needed = []

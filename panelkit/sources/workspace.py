@@ -24,9 +24,10 @@ class Workspace:
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None, job: str = "run") -> Self:
         """The workspace in `out_dir`, or without one, a new one for the job in the shared folder."""
-        path = str(out_dir) if out_dir else new_shared_path(spark, job)
-        logger.info("%s keeps its outputs in %s", job, path)
-        return cls(Location(spark, path))
+        if not out_dir:
+            out_dir = new_shared_path(spark, job)
+            logger.info("%s keeps its outputs in %s", job, out_dir)
+        return cls(Location(spark, str(out_dir)))
 
     def versions(self, name: str) -> Versions:
         return Versions(self.root / name)

@@ -34,7 +34,8 @@ def stream_export_ingest(
             return
         rows = kept_rows(PANEL_EXPORT.valid_rows(lines), arrival="line_id")
         if panel.exists():
-            stored = panel.read().selectExpr(*KEY, "line_id AS stored_id")
+            rows = materialize(rows)
+            stored = panel.matching(rows).selectExpr(*KEY, "line_id AS stored_id")
             earlier = rows.join(stored, list(KEY), "left").where("stored_id IS NULL OR line_id < stored_id")
             rows = earlier.drop("stored_id")
         panel.upsert(rows, batch)
@@ -65,15 +66,17 @@ def stream_corrections_upsert(
         if seen.has_batch(batch):
             return
         # A stream's own `dropDuplicates` would send all copies of a message to one task.
-        fresh = keep_first(messages.where(HAS_KEY), ["correction_id"], ["issued_at"])
-        fresh = materialize(fresh.join(seen.read(), "correction_id", "left_anti") if seen.exists() else fresh)
+        fresh = materialize(keep_first(messages.where(HAS_KEY), ["correction_id"], ["issued_at"]))
+        if seen.exists():
+            fresh = materialize(fresh.join(seen.matching(fresh), "correction_id", "left_anti"))
 
         # The rows go first: until `seen` has the batch, a replay finds the same fresh messages again.
         if not table.has_batch(batch):
-            rows = fresh.selectExpr("*", "1L AS n_corrections")
+            rows = _newest_with_count(fresh.selectExpr("*", "1L AS n_corrections"))
             if table.exists():
-                rows = rows.unionByName(table.read().join(fresh.select(*KEY).distinct(), list(KEY), "left_semi"))
-            table.upsert(_newest_with_count(rows), batch)
+                rows = materialize(rows)
+                rows = _newest_with_count(rows.unionByName(table.matching(rows)))
+            table.upsert(rows, batch)
         seen.upsert(fresh.select("correction_id"), batch)
 
     feed = stream_table(spark, data_dir, "month_corrections", files_per_batch)

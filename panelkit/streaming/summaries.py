@@ -41,7 +41,8 @@ def _upsert_clients(
             "sort_array(concat(months, coalesce(stored, array())))",
             "filter(merged, (entry, n) -> NOT entry.month <=> get(merged, n - 1).month)",
         )
-        matched = clients.join(table.read().selectExpr("client_id", "months AS stored"), "client_id", "left")
+        clients = materialize(clients)
+        matched = clients.join(table.matching(clients).selectExpr("client_id", "months AS stored"), "client_id", "left")
         clients = derive(matched, {"months": earliest}).where("NOT months <=> stored").drop("stored")
     table.upsert(summarize(derive(clients, {"n_months": "bigint(size(months))"})), batch)
 
@@ -120,11 +121,14 @@ def stream_month_summary(
     def update(rows: DataFrame, batch: int) -> None:
         if seen.has_batch(batch):
             return
-        clients = aggregate(rows.where(HAS_KEY), KEY, per_client)
-        known = seen.read() if seen.exists() else clients.limit(0)
-        matched = clients.join(known.selectExpr(*KEY, "took AS took_before"), list(KEY), "left")
+        clients = materialize(aggregate(rows.where(HAS_KEY), KEY, per_client))
+        if seen.exists():
+            known = seen.matching(clients).withColumnRenamed("took", "took_before")
+            clients = materialize(clients.join(known, list(KEY), "left"))
+        else:
+            clients = derive(clients, {"took_before": "boolean(NULL)"})
         firsts = {"n_clients": "bigint(took_before IS NULL)", "n_takers": "bigint(took AND NOT took_before <=> true)"}
-        increments = materialize(derive(matched, firsts))
+        increments = derive(clients, firsts)
 
         # The totals go first: until `seen` has the batch, a replay finds the same increments again.
         if not totals.has_batch(batch):

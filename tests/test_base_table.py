@@ -9,6 +9,7 @@ import pytest
 from panelkit import Campaign
 from panelkit.plans import base_table, corrections, corrections_sql, preparation
 from panelkit.schema import DATA_COLUMNS, KEY, MONEY_COLUMNS
+from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 from tests import made_up
 from tests.made_up import APRIL, FEBRUARY, JANUARY, MARCH, MAY, MONTHS, history, numbered, panel_row
@@ -98,6 +99,14 @@ def test_a_refresh_writes_only_what_changed_and_can_be_repeated(spark, tmp_path)
     assert_matches_sql(corrections.abt_refresh(spark, data_dir, out_dir), corrections_sql.ABT_REFRESH, data_dir)
 
 
+def test_too_many_corrected_clients_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):
+    winners = corrections.winning_corrections(read_table(spark, odd_dir, "month_corrections"))
+    inputs = read_table(spark, odd_dir, "client_months"), winners, winners.select("client_id").distinct()
+    by_broadcast = corrections.corrected_rows(*inputs)
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_ROWS", 1)
+    assert_same_rows(corrections.corrected_rows(*inputs), by_broadcast)
+
+
 def test_merging_corrections_in_parts_or_twice_gives_the_same_panel(spark, odd_dir, tmp_path):
     tables = made_up.odd_tables()
     feed = tables["month_corrections"]

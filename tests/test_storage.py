@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 
+from panelkit.errors import DataCheckError
 from panelkit.operators.columns import small_frame
 from panelkit.sources.workspace import Workspace
 from panelkit.storage import shared_folder
@@ -35,6 +36,16 @@ def test_later_upserts_win_with_and_without_compaction(table, rows, max_change_s
     assert_same_rows(earlier, [(1, "a"), (2, "a"), (3, "a")])
     assert sum(version.is_full for version in table.versions.committed()) == (2 if max_change_sets == 1 else 1)
 
+    table.compact()
+    assert next(table.versions.committed()).is_full
+    assert_same_rows(table.matching(rows((1, "x"), (3, "x"), (4, "x"))), [(1, "d"), (3, "a")])
+
+
+def test_a_stream_that_lost_its_progress_is_stopped(table, rows):
+    table.replace(rows((1, "a")), batch=5)
+    with pytest.raises(DataCheckError, match="ahead of its stream"):
+        table.has_batch(0)
+
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.replace(rows((1, "a")), batch=0)
