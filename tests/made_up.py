@@ -223,3 +223,19 @@ def odd_tables() -> dict[str, list[dict]]:
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """An equally untidy panel and its export, in which keen users of the web mostly take the offer."""
+    rng = random.Random(11)
+    rows = []
+    for client in range(1_000, 1_600):
+        is_keen = rng.random() < 0.3
+        takes_offer = rng.random() < (0.9 if is_keen else 0.05)
+        for month in MONTHS:
+            visits = None if rng.random() < 0.05 else rng.randrange(10) + 10 * is_keen
+            planted = {"operations_web": visits, "target": int(takes_offer and month == MARCH)}
+            rows.append(_random_row(rng, client, month) | planted)
+    rows += _odd_panel(rng)
+    lines = [HEADER, *map(export_line, rows), *damaged_lines()]
+    return {"client_months": numbered(rows), "export_lines": export_lines({"all.csv": lines})}

@@ -144,8 +144,8 @@ def test_correlations_match_pandas(spark, odd_dir, tmp_path):
     assert np.allclose(square, values)
 
 
-def test_pruning_matches_pandas(spark, sample_dir, tmp_path):
-    verdicts = preparation.abt_prune(spark, sample_dir, tmp_path)
+def test_pruning_matches_pandas(spark, data_dir, tmp_path):
+    verdicts = preparation.abt_prune(spark, data_dir, tmp_path)
     table = _stored(spark, tmp_path)
     numbers = _numbers(table)
     strongest = _upper_triangle(numbers).max()

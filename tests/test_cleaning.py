@@ -56,16 +56,16 @@ def test_saved_scales_and_levels_repeat_the_transform(spark, odd_dir, tmp_path):
     assert_same_rows(again.drop(*CATEGORY_COLUMNS), encoded.drop("n_levels"))
 
 
-def test_the_split_covers_the_cohort(spark, sample_dir):
-    split = cohorts.train_test_split(spark, sample_dir)
-    assert_matches_sql(split.drop("split_name"), MEMBERS, sample_dir)
+def test_the_split_covers_the_cohort(spark, data_dir):
+    split = cohorts.train_test_split(spark, data_dir)
+    assert_matches_sql(split.drop("split_name"), MEMBERS, data_dir)
     sizes = Counter(row.split_name for row in split.collect())
     assert set(sizes) == {"train", "test"} and sizes["test"] == -(-sizes.total() // 5)
 
 
-def test_the_folds_cover_the_cohort(spark, sample_dir):
-    folds = cohorts.stratified_folds(spark, sample_dir)
-    assert_matches_sql(folds.drop("fold"), MEMBERS, sample_dir)
+def test_the_folds_cover_the_cohort(spark, data_dir):
+    folds = cohorts.stratified_folds(spark, data_dir)
+    assert_matches_sql(folds.drop("fold"), MEMBERS, data_dir)
     sizes = Counter((row.tgt, row.fold) for row in folds.collect())
     for tgt in (0, 1):
         of_label = [sizes[tgt, fold] for fold in range(5)]

@@ -9,11 +9,6 @@ from panelkit.schema import DATA_COLUMNS, NUMERIC_COLUMNS
 from tests.support import pairwise_auc
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_distinct_counts(spark, data_dir):
     panel = pd.read_parquet(f"{data_dir}/client_months.parquet")
     found = profiling.approx_distinct_counts(spark, data_dir).collect()

@@ -46,9 +46,13 @@ def delivery(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_lines_keep_their_order_when_files_are_split(spark, tmp_path, line_end):
+def test_lines_keep_their_order_when_files_are_split_and_share_tasks(spark, tmp_path, line_end):
     files = {"b +1%.csv": [f"línea {n}" for n in range(900)], "a.csv": ["head", "", "x" * 5000, "tail"], "c.csv": []}
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+    files |= {f"d{n}.csv": ["head", str(n)] for n in range(5)}
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "1000"),
+        setting(spark, "spark.sql.files.openCostInBytes", "0"),
+    ):
         lines = read_lines(spark, _write_files(tmp_path / "export", files, line_end))
     assert_same_rows(lines, [tuple(line.values()) for line in made_up.export_lines(dict(sorted(files.items())))])
 

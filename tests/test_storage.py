@@ -75,3 +75,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_cluster_session({}))
+
+
+def test_a_local_session_gets_a_shared_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == folders[1]
