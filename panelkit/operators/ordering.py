@@ -34,13 +34,13 @@ class RangeBuckets:
     n_cuts: int
 
     @classmethod
-    def fit(cls, df: DataFrame, order: Sequence[str]) -> Self:
+    def fit(cls, df: DataFrame, order: Sequence[str], bucket_rows: int = MAX_BUCKET_ROWS) -> Self:
         """Choose cut points from a sample of bounded size. They balance the work and never affect a result."""
         sort_key = F.expr(struct_of(f"{expression} AS k{n}" for n, expression in enumerate(order)))
         keys = df.select(sort_key.alias("key"))
         n_rows = df.count()
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(BUCKETS_PER_PARTITION * partitions, n_rows // MAX_BUCKET_ROWS)
+        wanted = max(BUCKETS_PER_PARTITION * partitions, n_rows // bucket_rows)
         n_buckets = min(wanted, n_rows // MIN_BUCKET_ROWS, MAX_BUCKETS)
 
         cuts = []

@@ -1,11 +1,16 @@
 """The folder that all machines of the cluster share, and small file operations on it."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -15,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelkit-"))
+    temporary = tempfile.mkdtemp(prefix="panelkit-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -32,6 +39,41 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spool(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, of known size, and read only in the columns that are used."""
+    return _through_parquet(df, new_shared_path(df.sparkSession, "spool"))
+
+
+def _through_parquet(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps, in a new shared folder that goes when the `with` block ends.
+
+    Steps hand their results on through these tables alone, so inside the block Spark is told to drop the shuffle
+    files of each step as soon as it has finished.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = Location(spark, new_shared_path(spark, "scratch"))
+
+    def __enter__(self) -> Self:
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        file_system, path = self._folder._resolve()
+        file_system.delete(path, True)
+
+    def spool(self, df: DataFrame) -> DataFrame:
+        return _through_parquet(df, (self._folder / uuid.uuid4().hex).path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -42,6 +84,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
