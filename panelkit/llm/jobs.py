@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm.capture_index import capture_histories
 from panelkit.llm.decontamination import contamination_report, find_leaks, index_benchmark
 from panelkit.llm.impact_search import to_fixed_point, top_inner_products
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.line_dedup import dedup_lines
 from panelkit.llm.mixing import plan_mix, repeating_weights
 from panelkit.llm.near_duplicates import near_duplicate_groups
-from panelkit.storage import spool
+from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.warc import read_archives, write_archives
+from panelkit.storage import new_shared_path, spool
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_ID_STEP = 100
@@ -48,6 +51,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that a fifth of them, and their labels, are held out from."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(0, 5)
+    scores = score_toxicity(documents, train_toxicity_model(documents.where(~held_out), labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and index the captures by URL and time."""
+    manifest = write_archives(read_corpus_table(spark, data_dir, "pages"), out_dir or new_shared_path(spark, "warc"))
+    return capture_histories(read_archives(manifest)).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "timestamp", "position", "capture_no", "n_captures"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which benchmark items it holds."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

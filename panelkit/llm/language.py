@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelkit.llm.training_sample import SampleBound, balanced_sample
+from panelkit.llm.training_sample import SampleBound, balanced_sample, text_keys
 from panelkit.llm.words import LETTERS, Ragged, Words, filter_texts, map_texts, ranges
 
 UNDETERMINED = "und"
@@ -68,8 +69,8 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing."""
-    usable = labelled.selectExpr("text", "lang AS label").where(r"text RLIKE '\\p{L}'")
-    sample = balanced_sample(usable, training.sample, training.seed)
+    keys = labelled.where(F.col("text").rlike(r"\p{L}")).select(*text_keys(), F.col("lang").alias("label"))
+    sample = balanced_sample(keys, labelled, training.sample, training.seed)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = Words.split(sample["text"].combine_chunks()).reduced_to(LETTERS)
     rng = np.random.default_rng(training.seed)

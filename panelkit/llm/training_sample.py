@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,23 +17,27 @@ class SampleBound:
     max_bytes: int
 
 
-def balanced_sample(labelled: DataFrame, bound: SampleBound, seed: int) -> pa.Table:
-    """Distinct rows of `text`, `label` and any other narrow columns, with about equally many of each label.
+def text_keys() -> list[Column]:
+    """`text_key` and `n_bytes`, which stand in for `text` while a sample is drawn."""
+    return [F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes")]
 
-    A label that has too few rows gives all of them. Rows are drawn by a seeded hash of their text, so neither
-    partitioning nor the number of copies of a text changes the sample. `n_of_label` is the size of the row's class.
+
+def balanced_sample(keys: DataFrame, documents: DataFrame, bound: SampleBound, seed: int) -> pa.Table:
+    """Draw about equally many rows of each `label` from a table with `text_keys`, and add each one's `text`.
+
+    A label that has too few rows gives all of them, and `n_of_label` tells how many it had. The copies of a text count
+    once, with the greatest of their other values. Partitioning does not change the sample.
     """
-    keyed = labelled.where("text IS NOT NULL AND label IS NOT NULL").withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "label", "text"), 1)
-    )
-    distinct = keyed.groupBy("label", "draw").agg(F.max(F.octet_length("text")).alias("n_bytes"))
+    values = [F.max(name).alias(name) for name in keys.columns if name not in ("label", "text_key")]
+    distinct = keys.where("label IS NOT NULL AND n_bytes IS NOT NULL").groupBy("label", "text_key").agg(*values)
     classes = distinct.groupBy("label").agg(F.count("n_bytes").alias("n_of_label"))
-    # A row's expected rank inside its class orders all classes in turn, without ranking any of them.
-    turn = F.col("draw").cast("double") * F.col("n_of_label")
-    queue = distinct.join(classes, "label").orderBy(turn, "draw").limit(bound.max_texts).toArrow()
+    # A row's expected rank inside its class lets the classes take turns, without ranking any of them.
+    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_key"), 1).cast("double") * F.col("n_of_label")
+    queue = distinct.join(classes, "label").orderBy(turn, "text_key", "label").limit(bound.max_texts).toArrow()
 
     sizes = queue["n_bytes"].to_numpy().astype(np.int64)
     fits = sizes <= bound.max_bytes
-    chosen = queue.filter(fits & (np.cumsum(sizes * fits) <= bound.max_bytes)).select(["draw", "n_of_label"])
-    rows = keyed.join(F.broadcast(labelled.sparkSession.createDataFrame(chosen)), "draw").dropDuplicates(["draw"])
-    return rows.toArrow().sort_by("draw").drop_columns("draw")
+    chosen = queue.filter(pa.array(fits & (np.cumsum(sizes * fits) <= bound.max_bytes)))
+    wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen.select(["text_key"])))
+    texts = documents.select("text", *text_keys()).join(wanted, "text_key", "semi").distinct().toArrow()
+    return chosen.append_column("text", texts["text"].take(pc.index_in(chosen["text_key"], texts["text_key"])))

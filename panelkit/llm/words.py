@@ -29,7 +29,7 @@ def map_texts(df: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str, Se
 
     def compute_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _chunks(batch["text"]):
+            for rows in chunks(batch["text"]):
                 yield pa.RecordBatch.from_pydict(compute(batch[rows]), arrow_fields)
 
     return df.mapInArrow(compute_chunks, fields)
@@ -40,12 +40,13 @@ def filter_texts(df: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
 
     @F.arrow_udf("boolean")
     def is_kept(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0, bool), *(keep(texts[rows]) for rows in _chunks(texts))]))
+        return pa.array(np.concatenate([np.empty(0, bool), *(keep(texts[rows]) for rows in chunks(texts))]))
 
     return df.where(is_kept("text"))
 
 
-def _chunks(texts: pa.Array) -> list[slice]:
+def chunks(texts: pa.Array) -> list[slice]:
+    """Cut between texts, about every `CHUNK_BYTES`."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1))
     return [slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)])]
@@ -78,6 +79,12 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: Sequence[int]) -> Self:
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Self]) -> Self:
+        none = np.empty(0, np.int32)
+        values = np.concatenate([none, *(part.values for part in parts)])
+        return cls.of_lengths(values, np.concatenate([none, *(part.lengths for part in parts)]))
+
     @classmethod
     def from_arrow(cls, lists: pa.ListArray | pa.ChunkedArray) -> Self:
         return cls.of_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
