@@ -14,6 +14,7 @@ from panelkit.sources.workspace import Workspace
 # The options that only some jobs take, by the job parameter that each one sets.
 _JOB_OPTIONS = {
     "export_dir": "--export",
+    "footer_lines": "--footer-lines",
     "campaign": "--cutoff",
     "expected_clients": "--expect",
     "model_dir": "--model",
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(_JOB_OPTIONS[parameter], dest=parameter, **settings)
 
     job_option("export_dir", metavar="DIR", help="export files to read instead of the table export_lines")
+    job_option("footer_lines", type=int, metavar="N", help="lines to skip at the end of each export file")
     job_option("campaign", type=_campaign, metavar="YYYY-MM-01", help="the campaign's last training month")
     job_option("expected_clients", type=_stage_counts, metavar="STAGE=N,...", help="clients expected in the funnel")
     job_option("model_dir", metavar="DIR", help="score with the model in this earlier output, without training")

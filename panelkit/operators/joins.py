@@ -24,13 +24,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def look_up(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append a lookup's columns to every row, null where it has no entry."""
-    joined = df.join(broadcast_if_small(lookup), list(keys), "left")
-    return select_columns(joined, [*df.columns, *(name for name in lookup.columns if name not in keys)])
-
-
-def overlapping_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [name for name in left.columns if name in right.columns and name not in keys]
+    """Append a lookup's columns to every row, null where it has no entry. They replace any of the same name."""
+    rows = drop_overlapping_columns(df, lookup, keys)
+    joined = rows.join(broadcast_if_small(lookup), list(keys), "left")
+    return select_columns(joined, [*rows.columns, *(name for name in lookup.columns if name not in keys)])
 
 
 def drop_overlapping_columns(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,6 +35,10 @@ def drop_overlapping_columns(df: DataFrame, other: DataFrame, keys: Sequence[str
     return drop_columns(df, overlapping_columns(df, other, keys))
 
 
+def overlapping_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in left.columns if name in right.columns and name not in keys]
+
+
 def join_with_suffixes(
     left: DataFrame,
     right: DataFrame,

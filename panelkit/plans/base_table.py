@@ -20,7 +20,7 @@ from panelkit.plans.panel import read_panel
 from panelkit.schema import COUNT_COLUMNS, MONEY_COLUMNS
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
-from panelkit.storage import materialize
+from panelkit.storage import spool
 
 __all__ = ["abt_build", "abt_cutoff_money", "abt_point_in_time"]
 
@@ -85,9 +85,9 @@ POINT_IN_TIME = Recipe(Identity(from_later=(), insured="Yes"), sees_future=False
 
 
 def read_histories(spark: SparkSession, data_dir: str, campaign: Campaign) -> DataFrame:
-    """The cohort's histories, computed once: caps need one pass over them and features another."""
+    """The cohort's histories, computed once. Checks and caps then read only the columns that they need."""
     price_index = read_table(spark, data_dir, "price_index")
-    return materialize(cohort_histories(read_panel(spark, data_dir), price_index, campaign))
+    return spool(cohort_histories(read_panel(spark, data_dir), price_index, campaign))
 
 
 def store_base_table(

@@ -42,16 +42,24 @@ def eligible_rows(kept: DataFrame, campaign: Campaign) -> DataFrame:
     return derive(kept, {"_in_cohort": in_cohort}).where("_in_cohort").drop("_in_cohort")
 
 
-def cohort_clients(
-    kept: DataFrame, campaign: Campaign, also: Mapping[str, str] | None = None, n_months: int | None = None
-) -> DataFrame:
-    """One row per cohort client with `tgt`, and `also` any aggregates of the client's rows, in the same shuffle.
+def cohort_clients(kept: DataFrame, campaign: Campaign, also: Mapping[str, str] | None = None) -> DataFrame:
+    """The `cohort_members` among the `summarized_clients`."""
+    return cohort_members(summarized_clients(kept, campaign, also), campaign)
+
+
+def summarized_clients(kept: DataFrame, campaign: Campaign, also: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per client with `tgt`, the `funnel_facts`, and `also` any other aggregates, in the same shuffle."""
+    facts = {"tgt": f"max({campaign.took_offer})", **(also or {}), **funnel_facts(campaign)}
+    return aggregate(kept, ["client_id"], facts)
+
+
+def cohort_members(clients: DataFrame, campaign: Campaign, n_months: int | None = None) -> DataFrame:
+    """The summarized clients who are in the cohort, without their funnel facts.
 
     `n_months` replaces the campaign's history length, for clients whose later months have yet to come.
     """
-    in_cohort = f"count(*) = {n_months or campaign.history_length} AND bool_or({campaign.qualifies})"
-    facts = {"tgt": f"max({campaign.took_offer})", **(also or {}), "_in_cohort": in_cohort}
-    return aggregate(kept, ["client_id"], facts).where("_in_cohort").drop("_in_cohort")
+    members = clients.where(f"n_months = {n_months or campaign.history_length} AND qualifies")
+    return members.drop(*funnel_facts(campaign))
 
 
 def value_at_cutoff(expression: str, campaign: Campaign) -> str:
@@ -69,22 +77,17 @@ class Stage(NamedTuple):
 STAGE_SCHEMA = "stage_no int, stage string, n_rows bigint, n_clients bigint"
 
 
-def count_stages(
-    loaded: DataFrame, kept: DataFrame, campaign: Campaign, expected_clients: Mapping[str, int] | None = None
-) -> list[Stage]:
-    """Rows and clients at each step from the loaded rows to the cohort.
+def funnel_facts(campaign: Campaign) -> dict[str, str]:
+    """The aggregates of a client's kept rows that tell how far the client gets toward the cohort."""
+    return {
+        "n_months": "count(*)",
+        "lacks_card": f"bool_or({campaign.at_cutoff} AND creditcard_cobranding <=> 'No')",
+        "qualifies": f"bool_or({campaign.qualifies})",
+    }
 
-    Fails if removing repeats lost a client, or if a stage differs from its entry in `expected_clients`.
-    """
-    clients = aggregate(
-        kept,
-        ["client_id"],
-        {
-            "n_months": "count(*)",
-            "lacks_card": f"bool_or({campaign.at_cutoff} AND creditcard_cobranding <=> 'No')",
-            "qualifies": f"bool_or({campaign.qualifies})",
-        },
-    )
+
+def funnel_sizes(clients: DataFrame, campaign: Campaign) -> dict[str, list[int]]:
+    """From the `funnel_facts` of all clients, the rows and clients at each stage after repeats are removed."""
     is_complete = f"n_months = {campaign.history_length}"
     conditions = {
         "deduplicated": "true",
@@ -92,10 +95,21 @@ def count_stages(
         "no_cobranding": f"{is_complete} AND lacks_card",
         "no_package": f"{is_complete} AND qualifies",
     }
-    sizes = measure(loaded, {"loaded": "array(count(*), count(DISTINCT client_id))"}) | measure(
+    return measure(
         clients,
         {name: f"array(coalesce(sum(if({met}, n_months, 0)), 0), count_if({met}))" for name, met in conditions.items()},
     )
+
+
+def count_stages(
+    loaded: DataFrame, kept: DataFrame, campaign: Campaign, expected_clients: Mapping[str, int] | None = None
+) -> list[Stage]:
+    """Rows and clients at each step from the loaded rows to the cohort.
+
+    Fails if removing repeats lost a client, or if a stage differs from its entry in `expected_clients`.
+    """
+    sizes = measure(loaded, {"loaded": "array(count(*), count(DISTINCT client_id))"})
+    sizes |= funnel_sizes(aggregate(kept, ["client_id"], funnel_facts(campaign)), campaign)
     stages = [Stage(number, name, *size) for number, (name, size) in enumerate(sizes.items(), start=1)]
 
     found = {stage.stage: stage.n_clients for stage in stages}

@@ -7,24 +7,23 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.campaign import DEFAULT_CAMPAIGN, Campaign
-from panelkit.functions.sql import is_in
+from panelkit.functions.sql import is_in, literal
+from panelkit.operators import evaluation
 from panelkit.operators.boosting import Boosting, Classifier, TrainingSet
 from panelkit.operators.correlation import Pruning
 from panelkit.operators.encoding import Encoder
 from panelkit.operators.ordering import row_numbers
 from panelkit.operators.outliers import Bounds
 from panelkit.plans.base_table import POINT_IN_TIME, read_histories, store_base_table
-from panelkit.plans.experiment import DEFAULT_BOOSTING, encode_examples, trim_for_trees
+from panelkit.plans.experiment import DEFAULT_BOOSTING, MODEL, encode_examples
 from panelkit.plans.histories import cohort_histories
 from panelkit.plans.panel import read_panel
 from panelkit.plans.preparation import NOT_FEATURES, fit_encoder
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
-from panelkit.storage import materialize
+from panelkit.storage import materialize, spool
 
-__all__ = ["score_latest_cohort"]
-
-MODEL = "model"
+__all__ = ["score_latest_cohort", "out_of_time_validation"]
 
 
 @dataclass(frozen=True)
@@ -39,16 +38,20 @@ class PropensityModel:
     def train(cls, histories: DataFrame, campaign: Campaign, boosting: Boosting, workspace: Workspace) -> Self:
         """Fit on all the cohort's clients, from what was known about them at the cutoff."""
         table, bounds = store_base_table(histories, POINT_IN_TIME, campaign, workspace)
-        encoder, features = trim_for_trees(fit_encoder(table, Pruning.fit(table, NOT_FEATURES)), boosting)
-        training = TrainingSet.prepare(encode_examples(table, encoder), features, "client_id")
+        encoder = fit_encoder(table, Pruning.fit(table, NOT_FEATURES))
+        training = TrainingSet.prepare(materialize(encode_examples(table, encoder)), "client_id")
         return cls(bounds, encoder, training.fit(boosting))
 
     def score(self, panel: DataFrame, price_index: DataFrame, campaign: Campaign) -> DataFrame:
         """Score the clients who have all the campaign's training months and qualify at its cutoff."""
         recent = panel.where(is_in("month", campaign.training_window))
         histories = cohort_histories(recent, price_index, campaign, n_months=campaign.training_months)
-        examples = self.encoder.transform(POINT_IN_TIME.assemble(histories, self.bounds), "client_id")
-        return self.classifier.score(examples).select("client_id", "score")
+        return self.score_histories(histories, campaign).drop("tgt")
+
+    def score_histories(self, histories: DataFrame, campaign: Campaign) -> DataFrame:
+        """`client_id`, `tgt` and a `score` that rests on nothing after the campaign's cutoff."""
+        table = POINT_IN_TIME.assemble(POINT_IN_TIME.visible(histories, campaign), self.bounds)
+        return self.classifier.score(self.encoder.vectors(table, "client_id", ["tgt"])).drop("features")
 
     def save(self, workspace: Workspace) -> None:
         """Save all parts as one version, so that trees are never paired with another run's preparation."""
@@ -88,3 +91,42 @@ def score_latest_cohort(
     scores = model.score(read_panel(spark, data_dir), read_table(spark, data_dir, "price_index"), next_campaign)
     ranked = row_numbers(materialize(scores), [], ["-score", "client_id"], "score_rank")
     return workspace.write_table("ranked_scores", ranked)
+
+
+def out_of_time_validation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    recent_months: int = 3,
+) -> DataFrame:
+    """Test whether a model holds up in a later period: train at an earlier cutoff, then rank the campaign's cohort.
+
+    Training takes the latest cutoff whose labels are complete by the campaign's own. Features cover the recent months
+    up to each cutoff. Returns both cohorts with score, decile and ROC area, and stores `model` and `decile_report`.
+    """
+    workspace = Workspace.open(spark, out_dir, "out_of_time_validation")
+    panel, price_index = read_panel(spark, data_dir), read_table(spark, data_dir, "price_index")
+    later = replace(campaign, training_months=recent_months)
+    earlier = replace(later, cutoff=later.month(-later.lead_months - later.prediction_months))
+    periods = {"train": earlier, "test": later}
+    histories = {
+        split: spool(cohort_histories(panel.where(is_in("month", period.calendar)), price_index, period))
+        for split, period in periods.items()
+    }
+    model = PropensityModel.train(histories["train"], earlier, boosting, workspace)
+    model.save(workspace)
+
+    def scored(split: str) -> DataFrame:
+        columns = [f"{literal(periods[split].cutoff)} AS cutoff", "client_id", f"'{split}' AS split_name"]
+        return model.score_histories(histories[split], periods[split]).selectExpr(*columns, "tgt", "score")
+
+    scores = materialize(scored("train").union(scored("test")))
+    outcomes = scores.withColumnRenamed("tgt", "outcome")
+    report = workspace.write_table("decile_report", evaluation.decile_report(outcomes, ["split_name"]))
+    workspace.report("deciles", [row.asDict() for row in sorted(report.collect())])
+    aucs = {row.split_name: row.auc for row in evaluation.roc_auc(outcomes, ["split_name"]).collect()}
+    auc = f"double(if(split_name = 'train', {literal(aucs.get('train'))}, {literal(aucs.get('test'))})) AS auc"
+    return evaluation.score_deciles(scores, ["split_name"], "client_id").selectExpr(*scores.columns, "decile", auc)

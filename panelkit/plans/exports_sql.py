@@ -81,3 +81,55 @@ WITH texts AS MATERIALIZED (SELECT * FROM {_LINES} WHERE line_no > 1 AND n_field
 SELECT *, CASE n_integer + n_decimal + n_date + n_other WHEN 0 THEN 'string' WHEN n_integer THEN 'bigint'
     WHEN n_integer + n_decimal THEN 'double' WHEN n_date THEN 'date' ELSE 'string' END AS inferred_type
 FROM ({_KIND_COUNTS})"""
+
+_NAMES = str(list(DATA_COLUMNS))
+
+
+def _with_headers(lines: str) -> str:
+    """Opens a WITH clause that defines `headed`: each line with its `fields`, its file's `header` and its role."""
+    return f"""WITH files AS (
+        SELECT file_name, max(line_no) AS last_line,
+            string_split(regexp_replace(max(line_text) FILTER (line_no = 1), '^' || chr(65279), ''), '|') AS header
+        FROM {lines} GROUP BY file_name),
+    layouts AS (SELECT *, [n FOR n IN range(1, len(header) + 1)
+            IF header[n] NOT IN {_NAMES} OR list_position(header, header[n]) < n] AS extra_places
+        FROM files),
+    headed AS (SELECT *, string_split(line_text, '|') AS fields,
+            line_no > 1 AND line_no < last_line AND line_text != '' AS is_data
+        FROM {lines} JOIN layouts USING (file_name))"""
+
+
+def layout_check(lines: str) -> str:
+    return f"""{_with_headers(lines)},
+    counts AS (SELECT file_name, max(line_text) FILTER (line_no > 1 AND line_no = last_line) AS footer_text,
+            count(*) FILTER (is_data) AS n_data_lines,
+            count(*) FILTER (is_data AND len(fields) != len(header)) AS n_misfit
+        FROM headed GROUP BY file_name),
+    orders AS (SELECT *, [header[n] FOR n IN range(1, len(header) + 1) IF n NOT IN extra_places] AS known,
+            [name FOR name IN {_NAMES} IF name IN header] AS in_order
+        FROM layouts)
+    SELECT file_name, [name FOR name IN {_NAMES} IF name NOT IN header] AS missing_columns,
+        [header[n] FOR n IN extra_places] AS extra_columns,
+        [known[n] FOR n IN range(1, len(known) + 1) IF known[n] != in_order[n]] AS moved_columns,
+        footer_text, n_data_lines, n_misfit
+    FROM orders JOIN counts USING (file_name)"""
+
+
+def load_by_header(lines: str) -> str:
+    all_fit = " AND ".join(f"(@ IS NULL OR {_FITS[kind]})".replace("@", name) for name, kind in DATA_TYPES.items())
+    return f"""{_with_headers(lines)},
+    known AS (SELECT *, [CASE WHEN f NOT IN ('', 'NULL', 'NA', 'NaN') THEN f END FOR f IN fields] AS own
+        FROM headed WHERE is_data AND len(fields) = len(header)),
+    named AS (SELECT *, {each("own[list_position(header, '@')] AS @", DATA_COLUMNS)} FROM known),
+    typed AS (SELECT line_no, file_name, {_VALUES},
+            [header[n] || '=' || own[n] FOR n IN extra_places IF own[n] IS NOT NULL] AS extra_values,
+            coalesce(list_sum([try_cast(own[n] AS BIGINT) FOR n IN range(1, len(own) + 1)
+                IF contains(header[n], 'operations') AND regexp_full_match(own[n], '-?[0-9]+')]), 0)::BIGINT
+                AS operations
+        FROM named WHERE client_id IS NOT NULL AND month IS NOT NULL AND {all_fit})
+    SELECT * EXCLUDE (line_no) FROM typed
+    QUALIFY row_number() OVER (PARTITION BY client_id, month ORDER BY file_name, line_no) = 1"""
+
+
+EXPORT_LAYOUT_CHECK = layout_check("export_lines")
+EXPORT_LOAD_BY_HEADER = load_by_header("export_lines")

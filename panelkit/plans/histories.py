@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from panelkit.campaign import EXCLUDING_PRODUCTS, Campaign
 from panelkit.functions.sql import array_of, literal, struct_of
-from panelkit.plans.cohorts import cohort_clients
+from panelkit.plans.cohorts import cohort_members, summarized_clients
 from panelkit.plans.panel import kept_rows, with_average_balance, with_price_index
 from panelkit.schema import DATA_COLUMNS, KEY, MONEY_COLUMNS
 from panelkit.sources.workspace import Workspace
@@ -29,13 +29,16 @@ def later_values(campaign: Campaign) -> str:
 
 
 def cohort_histories(
-    panel: DataFrame,
-    price_index: DataFrame,
-    campaign: Campaign,
-    n_months: int | None = None,
-    monthly: Mapping[str, str] | None = None,
+    panel: DataFrame, price_index: DataFrame, campaign: Campaign, n_months: int | None = None
 ) -> DataFrame:
-    """The histories of a raw panel, with missing average balances estimated. `monthly` adds fields to `months`."""
+    """The histories of a raw panel's cohort, with missing average balances estimated."""
+    return cohort_members(client_histories(panel, price_index, campaign), campaign, n_months)
+
+
+def client_histories(
+    panel: DataFrame, price_index: DataFrame, campaign: Campaign, monthly: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The histories and funnel facts of all clients, in the cohort or not. `monthly` adds fields to `months`."""
     monthly = {"money": array_of(MONEY_COLUMNS), **(monthly or {})}
     cutoff_values = struct_of(name for name in DATA_COLUMNS if name not in ("client_id", "target"))
     # Most columns matter in a single month, so the other months shed them before any shuffle.
@@ -53,7 +56,7 @@ def cohort_histories(
         "later": "first(later, true)",
         "months": f"sort_array(collect_list({struct_of(['row_seq', 'month', 'cer', *monthly])}))",
     }
-    return cohort_clients(with_price_index(kept_rows(slim), price_index), campaign, gathered, n_months)
+    return summarized_clients(with_price_index(kept_rows(slim), price_index), campaign, gathered)
 
 
 def monthly_money(histories: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

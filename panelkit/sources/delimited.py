@@ -30,18 +30,18 @@ class ExportFormat:
     required: Sequence[str] = ()
     delimiter: str = DELIMITER
 
-    def checked_rows(self, lines: DataFrame) -> DataFrame:
-        """`line_id` and `file_name` of every data line, with its typed values if it is valid and else its `reject`.
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Replace `line_text` by the typed values of a valid line, or else by a `reject` that keeps the text.
 
-        Storing this lets `only_valid` and `only_rejects` share one pass over the text.
+        Line numbers play no part, so this can run in the first scan. `only_valid` and `only_rejects` share its result.
         """
-        fields = derive(lines.where(_IS_DATA), {"fault": self._fault()}).selectExpr(
-            "line_id",
-            "file_name",
-            "if(fault IS NULL, NULL, struct(line_no, fault.*, line_text)) AS reject",
+        others = [quoted(name) for name in lines.columns if name != "line_text"]
+        fields = derive(lines, {"fault": self._fault()}).selectExpr(
+            *others,
+            "if(fault IS NULL, NULL, struct(fault.*, line_text)) AS reject",
             f"if(fault IS NULL, {known_fields('line_text', self.delimiter)}, NULL) AS fields",
         )
-        return fields.selectExpr("line_id", "file_name", "reject", *self._values())
+        return fields.selectExpr(*others, "reject", *self._values())
 
     def valid_rows(self, lines: DataFrame) -> DataFrame:
         """`line_id`, `file_name` and the typed values of every valid data line, repeats included."""
@@ -51,7 +51,7 @@ class ExportFormat:
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """Every invalid data line, unchanged, with its `n_fields`, the first `reason` and any `bad_column`."""
-        return only_rejects(self.checked_rows(lines))
+        return only_rejects(self.parse(lines))
 
     def reconcile(self, lines: DataFrame) -> DataFrame:
         """One row per file: its data lines, the invalid ones, and whether its last trailer agrees with them."""
@@ -100,12 +100,19 @@ class ExportFormat:
         return f"if({plainly_fits('line_text', shapes, self.delimiter)}, NULL, {diagnosis})"
 
 
-def only_valid(checked: DataFrame) -> DataFrame:
-    return checked.where("reject.reason IS NULL").drop("reject")
+def only_valid(parsed: DataFrame) -> DataFrame:
+    """The valid data lines among parsed ones."""
+    return parsed.where("line_no != 1 AND reject.reason IS NULL").drop("reject")
+
+
+def unparsed_lines(parsed: DataFrame) -> DataFrame:
+    """All lines that hold no valid row, with their text: headers, trailers, empty and damaged lines."""
+    return parsed.where("reject.reason IS NOT NULL").select("line_id", "file_name", "line_no", "reject.*")
 
 
-def only_rejects(checked: DataFrame) -> DataFrame:
-    return checked.where("reject.reason IS NOT NULL").select("line_id", "file_name", "reject.*")
+def only_rejects(parsed: DataFrame) -> DataFrame:
+    """The damaged data lines among parsed ones."""
+    return unparsed_lines(parsed).where(_IS_DATA)
 
 
 def read_header(lines: DataFrame, delimiter: str = DELIMITER) -> list[str]:

@@ -8,6 +8,7 @@ from panelkit.operators.dedup import keep_first
 from panelkit.plans.exports import PANEL_EXPORT
 from panelkit.plans.panel import HAS_KEY, kept_rows
 from panelkit.schema import DATA_COLUMNS, KEY
+from panelkit.sources.delimited import only_rejects, only_valid
 from panelkit.sources.tables import FILES_PER_BATCH, stream_table
 from panelkit.sources.workspace import Workspace
 from panelkit.storage import materialize
@@ -28,11 +29,12 @@ def stream_export_ingest(
     quarantine = workspace.table("streamed_quarantine", ["line_id"])
 
     def merge(lines: DataFrame, batch: int) -> None:
-        if not quarantine.has_batch(batch):
-            quarantine.upsert(PANEL_EXPORT.rejects(lines), batch)
         if panel.has_batch(batch):
             return
-        rows = kept_rows(PANEL_EXPORT.valid_rows(lines), arrival="line_id")
+        parsed = materialize(PANEL_EXPORT.parse(lines))
+        if not quarantine.has_batch(batch):
+            quarantine.upsert(only_rejects(parsed), batch)
+        rows = kept_rows(only_valid(parsed).drop("line_no"), arrival="line_id")
         if panel.exists():
             rows = materialize(rows)
             stored = panel.matching(rows).selectExpr(*KEY, "line_id AS stored_id")

@@ -7,16 +7,17 @@ import pytest
 
 from panelkit import Campaign
 from panelkit.errors import DataCheckError
-from panelkit.plans import end_to_end, exports
+from panelkit.plans import end_to_end, end_to_end_sql, exports
 from panelkit.plans.cohorts import count_stages
 from panelkit.plans.panel import kept_rows, read_panel
+from panelkit.schema import DATA_COLUMNS
 from panelkit.sources.delimited import inferred_rows, read_header, text_rows
 from panelkit.sources.tables import read_table
 from panelkit.sources.text_files import drop_footer, read_lines, write_stamped_lines
 from panelkit.sources.workspace import Workspace
 from tests import made_up
 from tests.made_up import HEADER, JANUARY, MARCH, MONTHS, export_line, history, panel_row
-from tests.support import assert_same_rows, read_delimited, rows_of, setting
+from tests.support import assert_matches_sql, assert_same_rows, read_delimited, rows_of, setting
 
 
 def _write_files(folder, files: dict[str, list[str]], line_end: str = "\n") -> str:
@@ -135,3 +136,59 @@ def test_the_money_panel_run_delivers_identities_and_reports_stages(spark, deliv
     stages = workspace.load("reports/stages")
     assert stages[0] == {"stage": "loaded", "n_columns": 53, "n_rows": 45, "n_clients": 5}
     assert stages[-1] == {"stage": "money_panel", "n_columns": 42, "n_rows": 18, "n_clients": 2}
+
+
+def test_the_base_table_from_the_sample_export_as_plain_files(spark, sample_dir, tmp_path):
+    lines = read_table(spark, sample_dir, "export_lines").toPandas().sort_values(["file_name", "line_no"])
+    files = {name: list(file["line_text"]) for name, file in lines.groupby("file_name")}
+    data_dir = made_up.write_tables(tmp_path, {"export_lines": made_up.export_lines(files)})
+    table = end_to_end.export_to_abt(spark, data_dir, export_dir=_write_files(tmp_path / "export", files))
+    assert_matches_sql(table, end_to_end_sql.EXPORT_TO_ABT, data_dir)
+
+
+@pytest.fixture(scope="module")
+def mixed_layouts(tmp_path_factory) -> dict[str, str]:
+    """Job arguments for made-up files: one as declared, one that swaps, lacks and adds columns, and a bare header."""
+    names = [{"region": "sex", "sex": "region"}.get(name, name) for name in DATA_COLUMNS if name != "email"]
+    names += ["operations_phone", "note", "target"]
+    row = panel_row(2, JANUARY, operations_phone=4, note="NA")
+    files = {
+        "a.csv": [HEADER, export_line(panel_row(1, JANUARY)), "", "1 fila"],
+        "b.csv": ["|".join(names), "|".join(str(row[name]) for name in names), "cut|line", export_line(row)],
+        "c.csv": [HEADER],
+    }
+    folder = tmp_path_factory.mktemp("layouts")
+    return {"data_dir": made_up.write_tables(folder, {}), "export_dir": _write_files(folder / "export", files)}
+
+
+ODD_LAYOUT = ("b.csv", ["email"], ["operations_phone", "note", "target"], ["region", "sex"])
+
+
+def test_layout_differences_are_named(spark, mixed_layouts):
+    assert_same_rows(
+        exports.export_layout_check(spark, **mixed_layouts),
+        [
+            ("a.csv", [], [], [], "1 fila", 1, 0),
+            (*ODD_LAYOUT, export_line(panel_row(2, JANUARY)), 2, 1),
+            ("c.csv", [], [], [], None, 0, 0),
+        ],
+    )
+
+
+def test_loading_by_header_puts_values_in_their_columns(spark, mixed_layouts, tmp_path):
+    panel = exports.export_load_by_header(spark, out_dir=tmp_path, **mixed_layouts)
+    assert_same_rows(
+        panel.select("client_id", "sex", "region", "email", "extra_values", "operations"),
+        [(1, "F", "NORTH", "No", [], 5), (2, "F", "NORTH", None, ["operations_phone=4", "target=0"], 9)],
+    )
+    workspace = Workspace.open(spark, tmp_path)
+    assert rows_of(workspace.table("quarantine").read()) == [(7, "b.csv", 3, 2, "field_count", None, "cut|line")]
+    assert rows_of(workspace.table("odd_layouts").read()) == [ODD_LAYOUT]
+
+
+@pytest.mark.parametrize(("footer_lines", "n_quarantined"), [(0, 3), (1, 2)])
+def test_loading_by_position_reports_odd_headers(spark, mixed_layouts, tmp_path, footer_lines, n_quarantined):
+    panel = exports.export_ingest(spark, out_dir=tmp_path, footer_lines=footer_lines, **mixed_layouts)
+    workspace = Workspace.open(spark, tmp_path)
+    assert (panel.count(), workspace.load("reports/quarantine")["n_rows"]) == (2 - footer_lines, n_quarantined)
+    assert rows_of(workspace.table("odd_layouts").read()) == [ODD_LAYOUT]

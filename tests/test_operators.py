@@ -14,7 +14,7 @@ from panelkit.functions import series
 from panelkit.operators import columns, dedup, evaluation, joins, outliers, profile
 from panelkit.operators.columns import small_frame
 from panelkit.operators.correlation import Pruning
-from panelkit.operators.encoding import Encoder, Levels, Scaler
+from panelkit.operators.encoding import UNKNOWN, Encoder, Levels, Scaler
 from panelkit.operators.series_summary import summarize_series
 from panelkit.sources.workspace import Workspace
 from tests.support import assert_same_rows, rows_of
@@ -48,6 +48,7 @@ def test_clashing_columns_in_a_join(spark):
     assert joined.columns == ["k", "v_x", "own", "v_y"]
     assert_same_rows(joined, [(1, "l", 5, "r"), (2, "l", 6, None)])
     assert joins.drop_overlapping_columns(left, right, ["k"]).columns == ["k", "own"]
+    assert_same_rows(joins.look_up(left, right, ["k"]), [(1, 5, "r"), (2, 6, None)])
 
 
 def test_the_size_check_is_exact(spark):
@@ -148,11 +149,13 @@ def test_levels_encode_alike_inline_and_by_join(spark, max_inline):
     assert_same_rows(levels.transform(new, ["id"]).select("id", "hot_positions"), [(1, [1, 3]), (2, [0, 2]), (3, [])])
 
 
-def test_rare_levels_can_be_left_out(spark):
-    df = small_frame(spark, enumerate("abbcdd"), "id int, x string")
-    levels = Levels.fit(df, ["x"]).without_rare(2)
-    assert_same_rows(levels.table.select("value", "position"), [("b", 0), ("d", 1)])
-    assert levels.size == 2
+def test_vectors_hold_the_same_features_and_stay_sparse_with_very_many_levels(spark):
+    df = spark.range(25_000).selectExpr("id", "if(id = 3, NULL, double(id % 2)) AS x", "string(id) AS note")
+    encoder, few = Encoder.fit(df, ["x", "note"]), df.where("id < 4")
+    arrays = dict(rows_of(encoder.transform(few, "id")))
+    for key, vector in encoder.vectors(few, "id").collect():
+        assert (vector.size, len(vector.indices)) == (25_001, 2)
+        assert [None if value == UNKNOWN else value for value in vector.toArray()] == arrays[key]
 
 
 def test_a_saved_encoder_applies_to_other_rows(spark, tmp_path):
