@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.campaign import DEFAULT_CAMPAIGN, Campaign
-from panelkit.functions.scalars import clipped
-from panelkit.functions.sql import array_of, let, literal_array
+from panelkit.functions.sql import literal
 from panelkit.operators.columns import derive, measure, select_columns
 from panelkit.operators.dedup import keep_first, require_unique
 from panelkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
@@ -18,11 +17,15 @@ from panelkit.schema import DATA_COLUMNS, KEY, MONEY_COLUMNS
 from panelkit.sources.stored_table import StoredTable
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
-from panelkit.storage import materialize
+from panelkit.storage import materialize, spool
 
 __all__ = ["panel_upsert", "abt_refresh"]
 
 HISTORIES = "histories"
+FIRST_LABELS = "uncorrected_labels"
+APPLIED = "applied_corrections"
+LOWEST_CAPS = "lowest_caps"
+CLIENT = ["client_id"]
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The table `corrected_panel` is created from the kept rows on the first run.
     """
     corrections = read_table(spark, data_dir, "month_corrections")
-    table = Workspace.open(spark, out_dir, "panel_upsert").table("corrected_panel", KEY)
+    table = Workspace.open(spark, out_dir, "panel_upsert").table("corrected_panel", KEY, partition_by=["month"])
     if not table.exists():
         uncorrected = kept_rows(read_panel(spark, data_dir))
         table.replace(uncorrected.unionByName(corrections.limit(0), allowMissingColumns=True))
@@ -75,58 +78,72 @@ def corrected_rows(panel: DataFrame, winners: DataFrame, clients: DataFrame) ->
     return select_columns(derive(current, {"row_seq": arrival}), panel.columns)
 
 
-def _largest_clipped(bounds: Bounds, n_months: int) -> str:
-    """For a row of histories, each money column's largest amount once it is clipped."""
-    floors, caps = (
-        f"cast({literal_array(limits[name] for name in MONEY_COLUMNS)} AS array<double>)[n]"
-        for limits in (bounds.floors, bounds.caps)
-    )
-    largest = f"array_max({array_of(f'months[{month}].money[n]' for month in range(n_months))})"
-    return f"transform(sequence(0, {len(MONEY_COLUMNS) - 1}), n -> {let('top', largest, clipped('top', floors, caps))})"
-
-
 def refresh_base_table(
     panel: DataFrame, corrections: DataFrame, price_index: DataFrame, campaign: Campaign, workspace: Workspace
-) -> DataFrame:
-    """Bring the workspace's base table up to date with all corrections so far, writing only the rows that change.
+) -> None:
+    """Apply the corrections that the workspace has not seen yet, writing only the rows that change.
 
-    Only corrected clients are regrouped; the others come from the stored histories. The caps are learned anew. An
-    uncorrected client's row stays if they leave its largest amounts as stored, since then no smaller amount is
-    clipped differently either.
+    Only their clients are regrouped. The caps are learned anew from the stored amounts, and so also move the rows of
+    clients with an amount above a cap. The corrections are recorded last, so after a stop the same ones apply again.
     """
-    winners = winning_corrections(corrections)
-    corrected = materialize(winners.select("client_id").distinct())
-    regrouped = cohort_histories(corrected_rows(panel, winners, corrected), price_index, campaign)
-    others = workspace.table(HISTORIES).read().join(broadcast_if_small(corrected), "client_id", "left_anti")
-    histories = materialize(
-        others.withColumn("is_corrected", F.lit(False)).unionByName(regrouped.withColumn("is_corrected", F.lit(True)))
-    )
-    require_unique(histories, ["client_id"])
+    applied = workspace.table(APPLIED, ["correction_id"])
+    ids = corrections.where(HAS_KEY).select("correction_id", "client_id").distinct()
+    fresh = materialize(ids.join(applied.read(), "correction_id", "left_anti"))
+    if fresh.isEmpty():
+        return
+
+    clients = materialize(fresh.select("client_id").distinct())
+    winners = winning_corrections(corrections.join(broadcast_if_small(clients), "client_id", "left_semi"))
+    regrouped = spool(cohort_histories(corrected_rows(panel, winners, clients), price_index, campaign))
+    gone = materialize(clients.join(regrouped, "client_id", "left_anti"))
+    workspace.table(HISTORIES, CLIENT).upsert(regrouped, deleted=gone)
+    report_changes(clients, regrouped, workspace)
+
+    histories = workspace.table(HISTORIES).read()
     report_unindexed(histories, workspace)
     bounds = fit_money_bounds(histories)
+    capped = histories.where(_exceeds_any(_lower_stored_caps(bounds, workspace)))
+    suspects = regrouped.unionByName(capped.join(broadcast_if_small(clients), "client_id", "left_anti"))
+    _upsert_differences(workspace.table(BASE_TABLE, CLIENT), materialize(AS_WRITTEN.assemble(suspects, bounds)), gone)
+    applied.upsert(fresh.select("correction_id"))
+
 
-    table = workspace.table(BASE_TABLE, ["client_id"])
-    before = table.read()
-    changes = report_changes(before, histories, workspace)
+def _lower_stored_caps(bounds: Bounds, workspace: Workspace) -> dict[str, float | None]:
+    """Keep and return each column's lowest cap so far. Amounts up to it are unclipped in every stored row."""
+    lowest = {
+        name: min((cap for cap in (stored, bounds.caps[name]) if cap is not None), default=None)
+        for name, stored in workspace.load(LOWEST_CAPS).items()
+    }
+    workspace.save(LOWEST_CAPS, lowest)
+    return lowest
 
-    stored = before.selectExpr("client_id", f"{array_of(f'{name}_amax' for name in MONEY_COLUMNS)} AS stored_largest")
-    is_stale = f"is_corrected OR NOT stored_largest <=> {_largest_clipped(bounds, campaign.history_length)}"
-    stale = histories.join(stored, "client_id", "left").where(is_stale)
-    table.upsert(AS_WRITTEN.assemble(stale, bounds), deleted=changes.where("change = 'left'"))
-    return table.read()
 
+def _exceeds_any(caps: dict[str, float | None]) -> str:
+    above = " OR ".join(f"money[{n}] > {literal(caps[name])}" for n, name in enumerate(MONEY_COLUMNS))
+    return f"exists(months.money, money -> {above})"
 
-def report_changes(before: DataFrame, after: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the clients who 'entered', 'left' or were 'relabelled' as `cohort_changes`, and report their numbers."""
-    labels = before.selectExpr("client_id", "tgt AS tgt_before").join(
-        after.selectExpr("client_id", "tgt AS tgt_after"), "client_id", "full"
-    )
+
+def _upsert_differences(table: StoredTable, rows: DataFrame, gone: DataFrame) -> None:
+    require_unique(rows, CLIENT)
+    stored = materialize(table.matching(rows.select(*CLIENT).union(gone)).selectExpr(*CLIENT, "struct(*) AS stored"))
+    compared = rows.selectExpr(*CLIENT, "struct(*) AS current").join(stored, CLIENT, "left")
+    changed = compared.where("NOT current <=> stored").select("current.*")
+    table.upsert(changed, deleted=gone.join(stored, CLIENT, "left_semi"))
+
+
+def report_changes(clients: DataFrame, histories: DataFrame, workspace: Workspace) -> None:
+    """Update `cohort_changes` for the given clients, and report its numbers.
+
+    It lists who 'entered', 'left' or was 'relabelled' by all corrections so far, against the uncorrected panel.
+    """
+    before = workspace.table(FIRST_LABELS, CLIENT).matching(clients).selectExpr("client_id", "tgt AS tgt_before")
+    labels = before.join(histories.selectExpr("client_id", "tgt AS tgt_after"), "client_id", "full")
     change = "CASE WHEN tgt_before IS NULL THEN 'entered' WHEN tgt_after IS NULL THEN 'left' ELSE 'relabelled' END"
-    changed = derive(labels.where("NOT tgt_before <=> tgt_after"), {"change": change})
-    stored = workspace.write_table("cohort_changes", changed)
+    changed = materialize(derive(labels.where("NOT tgt_before <=> tgt_after"), {"change": change}))
+    table = workspace.table("cohort_changes", CLIENT)
+    table.upsert(changed, deleted=clients.join(changed, "client_id", "left_anti"))
     counts = {kind: f"count_if(change = '{kind}')" for kind in ("entered", "left", "relabelled")}
-    workspace.report("cohort_changes", measure(stored, counts))
-    return stored
+    workspace.report("cohort_changes", measure(table.read(), counts))
 
 
 def abt_refresh(
@@ -135,13 +152,16 @@ def abt_refresh(
     """Update the stored base table after corrections, to exactly what a full rebuild would give.
 
     The first run stores `histories` and `base_table` of the uncorrected panel; later runs start from them, so the
-    panel itself must stay the same and the feed may only grow.
+    panel itself must stay the same and the feed may only grow. A run without new corrections writes nothing.
     """
     workspace = Workspace.open(spark, out_dir, "abt_refresh")
     panel, price_index = read_panel(spark, data_dir), read_table(spark, data_dir, "price_index")
-    if not workspace.table(HISTORIES).exists():
-        workspace.write_table(HISTORIES, cohort_histories(panel, price_index, campaign))
-    if not workspace.table(BASE_TABLE).exists():
-        store_base_table(workspace.table(HISTORIES).read(), AS_WRITTEN, campaign, workspace)
     corrections = read_table(spark, data_dir, "month_corrections")
-    return packed(refresh_base_table(panel, corrections, price_index, campaign, workspace))
+    if not workspace.table(APPLIED).exists():
+        histories = workspace.write_table(HISTORIES, cohort_histories(panel, price_index, campaign))
+        workspace.save(LOWEST_CAPS, store_base_table(histories, AS_WRITTEN, campaign, workspace)[1].caps)
+        nobody = workspace.write_table(FIRST_LABELS, histories.select("client_id", "tgt")).limit(0)
+        report_changes(nobody, nobody, workspace)
+        workspace.write_table(APPLIED, corrections.select("correction_id").limit(0))
+    refresh_base_table(panel, corrections, price_index, campaign, workspace)
+    return packed(workspace.table(BASE_TABLE).read())

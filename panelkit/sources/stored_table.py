@@ -1,39 +1,45 @@
 """Outputs that are safe to interrupt: every write goes to a new numbered folder and counts once it is marked.
 
 No file is overwritten or removed, so a reader never sees half a write, and a job may replace a table that it is
-still reading. One writer per table is assumed. Folders older than the latest full version can be expired freely.
+still reading. One writer per table is assumed. `StoredTable.superseded` names the folders that can be expired.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import groupby
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from panelkit.errors import DataCheckError
-from panelkit.operators.columns import names_of_type, select_columns
+from panelkit.functions.sql import quoted
+from panelkit.operators.columns import measure, names_of_type, select_columns
 from panelkit.operators.dedup import keep_first
-from panelkit.operators.joins import broadcast_if_small
+from panelkit.operators.joins import MAX_BROADCAST_ROWS
 from panelkit.storage import Location
 
 MAX_CHANGE_SETS = 12
+# Older files are only rewritten along with newer ones of at least this share of their size.
+MERGE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|changes)(?:-batch(?P<batch>\d+))?")
+_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?:full|partitions|changes)(?:-batch(?P<batch>\d+))?")
 _COMMIT_MARKER = "_COMMITTED"
 _LAYOUT_FILE = "_layout.json"
 _DELETED = "_deleted"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
     folder: Location
     number: int
-    is_full: bool
     batch: int | None
 
 
@@ -62,20 +68,32 @@ class Versions:
 
     def _all(self) -> list[Version]:
         found = (_FOLDER_NAME.fullmatch(name) for name in self.root.names())
-        versions = [
-            Version(self.root / m[0], int(m["number"]), m["kind"] == "full", int(m["batch"]) if m["batch"] else None)
-            for m in found
-            if m
-        ]
+        versions = [Version(self.root / m[0], int(m["number"]), m["batch"] and int(m["batch"])) for m in found if m]
         return sorted(versions, key=lambda version: version.number, reverse=True)
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What a table consists of as of one version.
+
+    `bases` names, for each partition folder, the version that holds it; an unpartitioned table has the one folder ''.
+    `changes` names the change sets that lie over them, oldest first.
+    """
+
+    schema: dict
+    keys: list[str]
+    partition_by: list[str]
+    bases: dict[str, str]
+    changes: list[str]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table that can be replaced whole or, given its keys, changed row by row.
 
-    An upsert writes only its own rows, and `read` lays them over the last full version. After `max_change_sets`
-    upserts the next one writes a full version again.
+    An upsert writes only its own rows, and `read` lays them over the stored ones. Beyond `max_change_sets`, the newest
+    sets are merged with each other. Only once they have grown to a fair share of the partitions that they touch are
+    those rewritten, so the bytes written follow the changes and not the table. Partition columns must be keys.
     """
 
     versions: Versions
@@ -96,79 +114,115 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        return self._overlaid(self._current())
+        return self._overlaid(self._layout())
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with the given ones. For few keys, the table is not shuffled."""
-        return self.read().join(broadcast_if_small(rows.select(*self.keys)), list(self.keys), "left_semi")
+        """The stored rows that share a key with the given ones.
+
+        The keys apply to every file before anything is joined. Their range lets scans skip partitions and row groups.
+        """
+        ranges = {name: f"array(min({quoted(name)}), max({quoted(name)}))" for name in self.keys}
+        extent = measure(rows, {"_n_rows": "count(*)", **ranges})
+        keys = rows.select(*self.keys)
+        keys = F.broadcast(keys) if extent.pop("_n_rows") <= MAX_BROADCAST_ROWS else keys
+        in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in extent.items()))
+        return self._overlaid(self._layout(), lambda stored: stored.where(in_range).join(keys, list(self.keys), "semi"))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, "full", batch)
+        self._write(rows, "full", batch, _Layout(rows.schema.jsonValue(), [*self.keys], [*self.partition_by], {}, []))
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: DataFrame | None = None) -> None:
         """Insert the rows, each replacing any stored row with its key, and take out the `deleted` keys.
 
         All these keys must be distinct and not null.
         """
-        if not self.keys:
-            raise ValueError("An upsert needs the table's keys")
-        current = self._current()
-        if not current:
-            self._write(rows, "full", batch)
+        if not self.keys or not set(self.partition_by) <= set(self.keys):
+            raise ValueError("An upsert needs the table's keys, and any partition columns among them")
+        if not self.exists():
+            self.replace(rows, batch)
             return
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             markers = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if len(current) > self.max_change_sets:
-            self._write(_overlay(self._overlaid(current), changes, self.keys), "full", batch)
-        else:
-            self._write(changes, "changes", batch)
+        layout = self._write(changes, "changes", batch, replace(self._layout(), keys=list(self.keys)))
+        if len(layout.changes) > self.max_change_sets:
+            self._merge_newest(layout, batch)
 
     def compact(self) -> None:
-        """Fold all change sets into a full version, which spares later readers a join."""
-        if len(self._current()) > 1:
-            self.replace(self.read(), next(self.versions.committed()).batch)
-
-    def _current(self) -> list[Version]:
-        """The last full version and the change sets after it, oldest first."""
-        needed = []
-        for version in self.versions.committed():
-            needed.insert(0, version)
-            if version.is_full:
-                break
-        return needed
-
-    def _overlaid(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"There is no table at {self.versions.root.path}")
-        base, *change_sets = (_load(version) for version in versions)
-        if not change_sets:
-            return base
-        keys = _layout(versions[-1])["keys"]
+        """Fold all change sets into the partitions that they touch, which spares later readers a join."""
+        layout = self._layout()
+        if layout.changes:
+            touched = self._touched(layout)
+            untouched = {part: version for part, version in layout.bases.items() if part not in touched}
+            rows, batch = self._overlaid(replace(layout, bases=touched)), next(self.versions.committed()).batch
+            kind = "partitions" if untouched else "full"
+            self._write(rows, kind, batch, replace(layout, bases=untouched, changes=[]))
+
+    def superseded(self) -> list[str]:
+        """The folders of finished versions that the table no longer reads. Expire them once older readers are done."""
+        layout, (_, *older) = self._layout(), self.versions.committed()
+        needed = {*layout.bases.values(), *layout.changes}
+        return [version.folder.path for version in older if version.folder.name not in needed]
+
+    def _merge_newest(self, layout: _Layout, batch: int | None) -> None:
+        root = self.versions.root
+        sizes = [(root / version).n_bytes() for version in layout.changes]
+        base_size = sum((root / version / part).n_bytes() for part, version in self._touched(layout).items())
+        if sum(sizes) >= MERGE_SHARE * base_size:
+            self.compact()
+            return
+        first = len(sizes) - 2
+        while first > 0 and sum(sizes[first:]) >= MERGE_SHARE * sizes[first - 1]:
+            first -= 1
+        merged = self._net_changes(replace(layout, changes=layout.changes[first:]))
+        self._write(merged, "changes", batch, replace(layout, changes=layout.changes[:first]))
+
+    def _layout(self) -> _Layout:
+        return _Layout(**json.loads((self.versions.latest() / _LAYOUT_FILE).read_text()))
+
+    def _partitions(self, layout: _Layout, version: str) -> list[str]:
+        return [name for name in (self.versions.root / version).names() if "=" in name] if layout.partition_by else [""]
+
+    def _touched(self, layout: _Layout) -> dict[str, str]:
+        changed = {part for version in layout.changes for part in self._partitions(layout, version)}
+        return {part: version for part, version in layout.bases.items() if part in changed}
+
+    def _load(self, schema: StructType, version: str, parts: Sequence[str] = ("",)) -> DataFrame:
+        folder = self.versions.root / version
+        reader = folder.spark.read.schema(schema).option("basePath", folder.path)
+        rows = reader.parquet(*((folder / part).path for part in parts))
+        return rows if rows.columns == schema.names else select_columns(rows, schema.names)
+
+    def _net_changes(self, layout: _Layout, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        schema = StructType.fromJson(layout.schema).add(_DELETED, "boolean")
+        change_sets = [narrow(self._load(schema, version)) for version in layout.changes]
         if len(change_sets) == 1:
-            return _overlay(base, change_sets[0], keys)
+            return change_sets[0]
         aged = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(change_sets))
-        return _overlay(base, keep_first(reduce(DataFrame.unionByName, aged), keys, ["_age"]).drop("_age"), keys)
-
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+        return keep_first(reduce(DataFrame.unionByName, aged), layout.keys, ["_age"]).drop("_age")
+
+    def _overlaid(self, layout: _Layout, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
+        by_version = groupby(sorted(layout.bases, key=layout.bases.get), layout.bases.get)
+        bases = [self._load(schema, version, list(parts)) for version, parts in by_version]
+        rows = narrow(reduce(DataFrame.unionByName, bases or [self.versions.root.spark.createDataFrame([], schema)]))
+        if layout.changes:
+            changes = self._net_changes(layout, narrow)
+            untouched = rows.join(changes.select(*layout.keys), layout.keys, "left_anti")
+            rows = untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
+        return rows if rows.columns == schema.names else select_columns(rows, schema.names)
+
+    def _write(self, rows: DataFrame, kind: str, batch: int | None, before: _Layout) -> _Layout:
+        """Commit a version that adds the rows to a layout, and return the new layout."""
         # Amounts rarely repeat, and trying a dictionary for each takes a third of a wide table's writing time.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name in names_of_type(rows, DoubleType)}
         with self.versions.new(kind, batch) as folder:
-            rows.write.options(**plain).parquet(folder.path, partitionBy=list(self.partition_by) or None)
-            (folder / _LAYOUT_FILE).create(json.dumps({"keys": list(self.keys), "schema": rows.schema.jsonValue()}))
-
-
-def _layout(version: Version) -> dict:
-    return json.loads((version.folder / _LAYOUT_FILE).read_text())
-
-
-def _load(version: Version) -> DataFrame:
-    schema = StructType.fromJson(_layout(version)["schema"])
-    rows = version.folder.spark.read.schema(schema).parquet(version.folder.path)
-    return rows if rows.columns == schema.names else select_columns(rows, schema.names)
-
-
-def _overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    untouched = base.join(changes.select(*keys), list(keys), "left_anti")
-    return select_columns(untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED)), base.columns)
+            rows.write.options(**plain).parquet(folder.path, partitionBy=before.partition_by or None)
+            if kind == "changes":
+                layout = replace(before, changes=[*before.changes, folder.name])
+            else:
+                written = dict.fromkeys(self._partitions(before, folder.name), folder.name)
+                layout = replace(before, bases=before.bases | written)
+            (folder / _LAYOUT_FILE).create(json.dumps(asdict(layout)))
+        return layout

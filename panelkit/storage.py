@@ -84,6 +84,15 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def n_bytes(self) -> int:
+        """The size of all files in this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def uri(self) -> str:
         """The path with its file system spelled out, so that it means the same on every machine."""
         file_system, path = self._resolve()

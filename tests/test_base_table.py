@@ -9,6 +9,7 @@ import pytest
 from panelkit import Campaign
 from panelkit.plans import base_table, corrections, corrections_sql, preparation
 from panelkit.schema import DATA_COLUMNS, KEY, MONEY_COLUMNS
+from panelkit.sources.stored_table import StoredTable
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 from tests import made_up
@@ -78,25 +79,58 @@ def _corrections(rows: list[dict]) -> list[dict]:
     return [{"correction_id": n, "issued_at": datetime(2019, 6, 1), **row} for n, row in enumerate(rows)]
 
 
-def test_a_refresh_writes_only_what_changed_and_can_be_repeated(spark, tmp_path):
+FIXES = [
+    panel_row(1, MONTHS[0]),
+    panel_row(2, JANUARY, package_active="Yes"),
+    panel_row(3, MARCH, target=1, **{SPENDING: 7000.0}),
+]
+CHANGES = [(1, "entered"), (2, "left"), (3, "relabelled")]
+
+
+@pytest.fixture
+def refresh(spark, tmp_path):
+    """Refresh five clients with a feed, check the result, and give the workspace. Client 4 is above the caps."""
     spike = {APRIL: dict.fromkeys(MONEY_COLUMNS, 90_000.0)}
-    panel = [*history(1, months=MONTHS[1:]), *history(2), *history(3), *history(4, spike), *history(5)]
-    fixes = [
-        panel_row(1, MONTHS[0]),
-        panel_row(2, JANUARY, package_active="Yes"),
-        panel_row(3, MARCH, target=1, **{SPENDING: 7000.0}),
-    ]
-    tables = {"client_months": numbered(panel), "month_corrections": _corrections(fixes)}
-    data_dir, out_dir = made_up.write_tables(tmp_path, tables), tmp_path / "out"
-    workspace = Workspace.open(spark, out_dir)
+    panel = numbered([*history(1, months=MONTHS[1:]), *history(2), *history(3), *history(4, spike), *history(5)])
+
+    def run(fixes: list[dict]) -> Workspace:
+        tables = {"client_months": panel, "month_corrections": _corrections(fixes)}
+        data_dir, out_dir = made_up.write_tables(tmp_path / str(len(fixes)), tables), tmp_path / "out"
+        assert_matches_sql(corrections.abt_refresh(spark, data_dir, out_dir), corrections_sql.ABT_REFRESH, data_dir)
+        return Workspace.open(spark, out_dir)
+
+    return run
+
+
+def _last_written_clients(spark, workspace: Workspace, name: str) -> set[int]:
+    return {row.client_id for row in spark.read.parquet(workspace.versions(name).latest().path).collect()}
+
+
+def test_a_refresh_writes_only_what_new_corrections_change(spark, refresh):
+    workspace = refresh(FIXES)
+    assert _last_written_clients(spark, workspace, "base_table") == {1, 2, 3, 4}
+    latest = workspace.versions("base_table").latest()
+
+    refresh(FIXES)
+    assert workspace.versions("base_table").latest() == latest
+    assert_same_rows(workspace.table("cohort_changes").read().select("client_id", "change"), CHANGES)
+
+    refresh([*FIXES, panel_row(3, MARCH, **{SPENDING: 7000.0}), panel_row(5, JANUARY)])
+    assert _last_written_clients(spark, workspace, "histories") == {3, 5}
+    assert _last_written_clients(spark, workspace, "base_table") - {4} == {3}
+    assert workspace.load("reports/cohort_changes") == {"entered": 1, "left": 1, "relabelled": 0}
+
 
-    assert_matches_sql(corrections.abt_refresh(spark, data_dir, out_dir), corrections_sql.ABT_REFRESH, data_dir)
-    changes = workspace.table("cohort_changes").read().select("client_id", "change")
-    assert_same_rows(changes, [(1, "entered"), (2, "left"), (3, "relabelled")])
-    written = spark.read.parquet(workspace.versions("base_table").latest().path)
-    assert_same_rows(written.select("client_id"), [(1,), (2,), (3,), (4,)])
+def test_a_refresh_that_stops_after_its_upsert_keeps_its_report(refresh, monkeypatch):
+    def upsert_then_stop(table: StoredTable, *arguments, upsert=StoredTable.upsert, **options) -> None:
+        upsert(table, *arguments, **options)
+        if table.versions.root.name == "base_table":
+            raise RuntimeError("stopped on purpose")
 
-    assert_matches_sql(corrections.abt_refresh(spark, data_dir, out_dir), corrections_sql.ABT_REFRESH, data_dir)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(StoredTable, "upsert", upsert_then_stop)
+        refresh(FIXES)
+    assert_same_rows(refresh(FIXES).table("cohort_changes").read().select("client_id", "change"), CHANGES)
 
 
 def test_too_many_corrected_clients_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):

@@ -8,11 +8,12 @@ from panelkit import Campaign
 from panelkit.jobs import JOBS
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.outliers import Bounds
-from panelkit.plans.base_table import AS_WRITTEN
+from panelkit.plans.base_table import AS_WRITTEN, read_histories
 from panelkit.plans.histories import cohort_histories
 from panelkit.plans.panel import read_panel
 from panelkit.schema import MONEY_FLOORS
 from panelkit.sources.tables import read_table
+from panelkit.sources.workspace import Workspace
 from tests.support import setting
 
 
@@ -54,3 +55,22 @@ def test_only_a_checked_size_is_broadcast(spark, plan_of):
     rows, lookup = spark.range(100), spark.range(10)
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(lookup, max_rows=10), "id"))
     assert "BroadcastHashJoin" not in plan_of(rows.join(broadcast_if_small(lookup, max_rows=9), "id"))
+
+
+def test_looking_up_a_few_keys_shuffles_no_stored_file_before_it_is_filtered(spark, tmp_path, plan_of):
+    table = Workspace.open(spark, tmp_path).table("things", keys=["id"])
+    for rows in (spark.range(100), spark.range(5), spark.range(3, 8)):
+        table.upsert(rows.selectExpr("id", "2 * id AS v"))
+    steps = plan_of(table.matching(spark.range(2, 5))).splitlines()
+    scans = [n for n, step in enumerate(steps) if "FileScan" in step]
+    assert len(scans) == 5
+    for scan in scans:
+        next_above = next(step for step in reversed(steps[:scan]) if re.search("Exchange|Join", step))
+        assert re.search("BroadcastHashJoin .* LeftSemi", next_above)
+        assert "GreaterThanOrEqual(id,2)" in steps[scan]
+
+
+def test_the_check_for_one_row_per_client_reads_only_the_id(spark, odd_dir, plan_of):
+    bounds = Bounds(MONEY_FLOORS, dict.fromkeys(MONEY_FLOORS))
+    plan = plan_of(AS_WRITTEN.assemble(read_histories(spark, odd_dir, Campaign()), bounds).groupBy("client_id").count())
+    assert "ReadSchema: struct<client_id:bigint>" in plan and "Python" not in plan

@@ -1,6 +1,8 @@
 """Stored tables under upserts and interruptions, and the shared folder."""
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import PySparkException
 from panelkit.errors import DataCheckError
 from panelkit.operators.columns import small_frame
 from panelkit.sources.workspace import Workspace
-from panelkit.storage import shared_folder
+from panelkit.storage import Location, Scratch, shared_folder, spool
 from tests.support import assert_same_rows
 
 
@@ -24,6 +26,10 @@ def rows(spark):
     return lambda *entries: small_frame(spark, entries, "k int, v string")
 
 
+def _kinds(table) -> list[str]:
+    return [version.folder.name.split("-")[1] for version in table.versions.committed()][::-1]
+
+
 @pytest.mark.parametrize("max_change_sets", [1, 10])
 def test_later_upserts_win_with_and_without_compaction(table, rows, max_change_sets):
     table = replace(table, max_change_sets=max_change_sets)
@@ -34,13 +40,46 @@ def test_later_upserts_win_with_and_without_compaction(table, rows, max_change_s
     table.upsert(rows((1, "d")))
     assert_same_rows(table.read(), [(1, "d"), (2, None), (3, "a")])
     assert_same_rows(earlier, [(1, "a"), (2, "a"), (3, "a")])
-    assert sum(version.is_full for version in table.versions.committed()) == (2 if max_change_sets == 1 else 1)
+    assert _kinds(table).count("partitions") == (1 if max_change_sets == 1 else 0)
 
     table.compact()
-    assert next(table.versions.committed()).is_full
+    assert _kinds(table)[-1] == "partitions"
     assert_same_rows(table.matching(rows((1, "x"), (3, "x"), (4, "x"))), [(1, "d"), (3, "a")])
 
 
+def test_only_touched_partitions_are_rewritten_and_the_rest_can_be_expired(spark, table, rows, tmp_path):
+    table.replace(rows((1, "a"), (2, "a"), (3, "a")))
+    for batch, value in enumerate("bc"):
+        table.upsert(rows((2, value)), batch, deleted=rows((3, None)))
+        table.compact()
+    assert [name for name in table.versions.latest().names() if "=" in name] == ["k=2"]
+
+    superseded = [Path(folder).name for folder in table.superseded()]
+    assert len(superseded) == 3
+    shutil.copytree(table.versions.root.path, tmp_path / "expired", ignore=shutil.ignore_patterns(*superseded))
+    expired = Workspace.open(spark, tmp_path).table("expired")
+    assert_same_rows(expired.read(), [(1, "a"), (2, "c")])
+    assert expired.has_batch(1)
+
+
+def test_small_changes_are_merged_with_each_other_and_leave_a_large_table_alone(spark, rows, tmp_path):
+    table = replace(Workspace.open(spark, tmp_path).table("large", keys=["k"]), max_change_sets=2)
+    table.replace(spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    for batch in range(5):
+        table.upsert(rows((0, str(batch))), batch, deleted=rows((batch + 1, None)))
+    assert set(_kinds(table)[1:]) == {"changes"} and len(_kinds(table)) - len(table.superseded()) <= 3
+    assert_same_rows(table.read().where("k <= 5"), [(0, "4")])
+    assert table.read().count() == 19_995 and table.has_batch(4)
+
+
+def test_a_scratch_folder_goes_with_its_block(spark):
+    with Scratch(spark) as scratch:
+        numbers = scratch.spool(spark.range(3))
+        file, result = Location(spark, numbers.inputFiles()[0]), spool(numbers)
+        assert file.exists()
+    assert not file.exists() and result.count() == 3
+
+
 def test_a_stream_that_lost_its_progress_is_stopped(table, rows):
     table.replace(rows((1, "a")), batch=5)
     with pytest.raises(DataCheckError, match="ahead of its stream"):
