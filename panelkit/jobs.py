@@ -11,12 +11,14 @@ from panelkit.plans import (
     cohorts,
     corrections,
     deployment,
+    drift,
     end_to_end,
     exports,
     identity,
     models,
     money,
     preparation,
+    profiles,
     profiling,
     scores,
 )
@@ -36,6 +38,8 @@ JOB_MODULES = (
     models,
     deployment,
     scores,
+    drift,
+    profiles,
     end_to_end,
     ingest,
     summaries,

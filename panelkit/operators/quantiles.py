@@ -33,9 +33,16 @@ def summarize(
     Quantiles are interpolated linearly and `variance` is the sample variance. All but `n_rows` skip null values.
     Rows with a null group key are left out.
     """
+    positions = {name: f"({literal(float(q))} * (n_values - 1))" for name, q in quantiles.items()}
+    return summarize_at(values, groups, positions, max_band_rows)
+
+
+def summarize_at(
+    values: DataFrame, groups: Sequence[str], positions: Mapping[str, str], max_band_rows: int = MAX_BUCKET_ROWS
+) -> DataFrame:
+    """Like `summarize`, for zero-based positions among the sorted values, given as SQL over the group's `n_values`."""
     groups = list(groups)
     banded = values.dropna(subset=groups).selectExpr(*map(quoted, groups), "value", f"{_BAND} AS band")
-    positions = {name: f"({literal(float(q))} * (n_values - 1))" for name, q in quantiles.items()}
     summary = materialize(_locate_ranks(banded, groups, list(positions.values())))
     bands = summary.selectExpr(*map(quoted, groups), "n_values", "inline(bands)")
     ranked = _rank_candidates(banded, bands, [*groups, "band"], max_band_rows)
@@ -48,7 +55,7 @@ def summarize(
         for name, position in positions.items()
     }
     found = aggregate(ranked, [*groups, "n_values"], picks).drop("n_values")
-    return summary.join(found, groups, "left").select(*groups, *MOMENTS, *quantiles)
+    return summary.join(found, groups, "left").select(*groups, *MOMENTS, *positions)
 
 
 def _covers(rank: str) -> str:

@@ -69,6 +69,18 @@ def consistency_rules(campaign: Campaign) -> dict[str, str]:
     }
 
 
+def is_sound(campaign: Campaign) -> str:
+    """Whether a row breaks no rule; never null."""
+    return "NOT coalesce(" + " OR ".join(f"({broken})" for broken in consistency_rules(campaign).values()) + ", false)"
+
+
+def quarantine_faulty(panel: DataFrame, campaign: Campaign, workspace: Workspace) -> DataFrame:
+    """Store the rows that are not sound as `quarantine`, each with its `broken_rules`."""
+    names = array_of(f"if({broken}, '{name}', NULL)" for name, broken in consistency_rules(campaign).items())
+    faulty = derive(panel.where(f"NOT ({is_sound(campaign)})"), {"broken_rules": f"array_compact({names})"})
+    return workspace.set_aside("quarantine", faulty)
+
+
 def panel_inconsistencies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
@@ -77,14 +89,10 @@ def panel_inconsistencies(
     Stores each row exactly once: in `quarantine` with its `broken_rules`, or else in `sound_rows`.
     """
     workspace = Workspace.open(spark, out_dir, "panel_inconsistencies")
-    rules = consistency_rules(campaign)
-    is_faulty = "coalesce(" + " OR ".join(f"({broken})" for broken in rules.values()) + ", false)"
-    names = array_of(f"if({broken}, '{name}', NULL)" for name, broken in rules.items())
-
     panel = read_panel(spark, data_dir)
-    workspace.write_table("sound_rows", panel.where(f"NOT {is_faulty}"))
-    faulty = derive(panel.where(is_faulty), {"broken_rules": f"array_compact({names})"})
-    return workspace.set_aside("quarantine", faulty).selectExpr("row_seq", "explode(broken_rules) AS rule_name", *KEY)
+    workspace.write_table("sound_rows", panel.where(is_sound(campaign)))
+    faulty = quarantine_faulty(panel, campaign, workspace)
+    return faulty.selectExpr("row_seq", "explode(broken_rules) AS rule_name", *KEY)
 
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:

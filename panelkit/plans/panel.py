@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.functions.sql import literal
-from panelkit.operators.columns import select_columns
+from panelkit.operators.columns import derive, select_columns
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.joins import look_up
 from panelkit.operators.missing import fill_midpoint
-from panelkit.schema import AVERAGE_BALANCE, FIRST_BALANCE, KEY, LAST_BALANCE
+from panelkit.schema import AVERAGE_BALANCE, FIRST_BALANCE, KEY, LAST_BALANCE, MONEY_COLUMNS
 from panelkit.sources.tables import read_table
 
 # Stands in for a category that is not known.
@@ -49,6 +49,11 @@ def with_price_index(rows: DataFrame, price_index: DataFrame) -> DataFrame:
     return look_up(rows, price_index, ["month"])
 
 
+def at_constant_prices(rows: DataFrame, price_index: DataFrame) -> DataFrame:
+    """Divide the money columns in place by their month's index. They become null in a month without one."""
+    return derive(with_price_index(rows, price_index), {name: f"{name} / cer" for name in MONEY_COLUMNS})
+
+
 def with_region_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `region_name`, the standard form of the row's exact spelling of its region."""
     named = look_up(rows, aliases.withColumnRenamed("spelling", "region"), ["region"])
