@@ -22,9 +22,11 @@ from panelkit.storage import Scratch
 N_FEATURES = 1 << 22
 MAX_BROADCAST_LABELS = 500_000
 BALLOTS = "text_key long, n_bytes int, toxic int, ballot long"
-WORKING_SET_PASSES = 20
+SELECTION_PASSES, RELAXED_PASSES = 15, 8
+RELAXATION = 0.05
 NEW_WORDS_PER_PASS = 200
 SWEEPS = 5
+BLANK_CHANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class ToxicityTraining:
     voters: Voters = field(default_factory=Voters)
     mining: LexiconMining = LexiconMining()
     sample: SampleBound = SampleBound(max_texts=20_000, max_bytes=32 << 20)
-    l1_penalty: float = 1.0
+    l1_penalty: float = 2.0
     seed: int = 0
 
 
@@ -99,41 +101,62 @@ def _fit_label_model(ballots: DataFrame, voters: Voters) -> LabelModel:
 
 
 def _fit_classifier(sample: pa.Table, penalty: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """L1-penalised logistic regression on soft labels, by coordinate descent over a growing working set of words."""
+    """Logistic regression on soft labels, as a relaxed lasso.
+
+    An L1 penalty chooses the words, the steepest first. They are then refitted under a much lighter one, since the
+    shrinkage that keeps out chance words would also keep a rare insult from counting.
+    """
     rows = Ragged.concatenate([_features(texts[part]) for texts in sample["text"].chunks for part in chunks(texts)])
-    targets = sample["chance"].to_numpy()
-    weights: dict[int, float] = {}
-    margins, bias = np.zeros(len(rows)), 0.0
-    for _ in range(WORKING_SET_PASSES):
-        bias = _best_bias(margins, targets, bias)
-        slopes = np.abs(np.bincount(rows.values, np.repeat(sigmoid(margins + bias) - targets, rows.lengths)))
+    fit = _SparseFit(rows, sample["chance"].to_numpy(), np.zeros(len(rows)))
+    for _ in range(SELECTION_PASSES):
+        fit.admit_steepest(penalty)
+        fit.descend(penalty)
+    for _ in range(RELAXED_PASSES):
+        fit.descend(penalty * RELAXATION)
+    features, weights = np.array(list(fit.weights), int), np.array(list(fit.weights.values()))
+    return features, weights, fit.bias + _log_odds_of_sampling(sample)
+
+
+@dataclass
+class _SparseFit:
+    """Coordinate descent over a working set of `weights`. `margins` are the texts' log odds without the bias."""
+
+    rows: Ragged
+    targets: np.ndarray
+    margins: np.ndarray
+    weights: dict[int, float] = field(default_factory=dict)
+    bias: float = 0.0
+
+    def admit_steepest(self, penalty: float) -> None:
+        self._settle_bias()
+        errors = sigmoid(self.margins + self.bias) - self.targets
+        slopes = np.abs(np.bincount(self.rows.values, np.repeat(errors, self.rows.lengths)))
         wanting = np.flatnonzero(slopes > penalty)
         steepest = wanting[np.argsort(-slopes[wanting], kind="stable")][:NEW_WORDS_PER_PASS]
-        weights = dict.fromkeys(steepest.tolist(), 0.0) | weights
+        self.weights = dict.fromkeys(steepest.tolist(), 0.0) | self.weights
 
-        hits = rows.where(np.isin(rows.values, list(weights)))
+    def descend(self, penalty: float) -> None:
+        """Take soft-thresholded Newton steps, one word at a time, and drop the words that end at zero."""
+        hits = self.rows.where(np.isin(self.rows.values, list(self.weights)))
         owners = hits.owners
-        holders = {feature: owners[hits.values == feature] for feature in weights}
-        for feature, texts in SWEEPS * list(holders.items()):
-            chances = sigmoid(margins[texts] + bias)
-            curvature = chances @ (1 - chances) + penalty / 10
-            free = weights[feature] - (chances - targets[texts]).sum() / curvature
-            step = np.clip(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weights[feature], -1, 1)
-            margins[texts] += step
-            weights[feature] += step
-        weights = {feature: weight for feature, weight in weights.items() if weight}
-
-    bias = _best_bias(margins, targets, bias) + _log_odds_of_sampling(sample)
-    return np.array(list(weights), np.int64), np.array(list(weights.values())), bias
-
-
-def _best_bias(margins: np.ndarray, targets: np.ndarray, bias: float) -> float:
-    """Newton's method. An imagined blank text of even odds keeps the bias finite when a class is missing."""
-    margins, targets = np.append(margins, 0), np.append(targets, 0.5)
-    for _ in range(SWEEPS):
-        chances = sigmoid(margins + bias)
-        bias -= float(np.clip((chances - targets).sum() / (chances @ (1 - chances)), -1, 1))
-    return bias
+        holders = {feature: owners[hits.values == feature] for feature in self.weights}
+        for _ in range(SWEEPS):
+            for feature, texts in holders.items():
+                chances, weight = sigmoid(self.margins[texts] + self.bias), self.weights[feature]
+                curvature = chances @ (1 - chances) + penalty / 10
+                free = weight - (chances - self.targets[texts]).sum() / curvature
+                step = np.clip(np.sign(free) * max(abs(free) - penalty / curvature, 0) - weight, -1, 1)
+                self.margins[texts] += step
+                self.weights[feature] += step
+            self._settle_bias()
+        self.weights = {feature: weight for feature, weight in self.weights.items() if weight}
+
+    def _settle_bias(self) -> None:
+        """An imagined blank text, probably clean, keeps the bias finite when a class is missing."""
+        margins, targets = np.append(self.margins, 0), np.append(self.targets, BLANK_CHANCE)
+        for _ in range(SWEEPS):
+            chances = sigmoid(margins + self.bias)
+            self.bias -= float(np.clip((chances - targets).sum() / (chances @ (1 - chances)), -1, 1))
 
 
 def _log_odds_of_sampling(sample: pa.Table) -> float:
