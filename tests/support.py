@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.schema import TABLE_TYPES
 from panelkit.session import get_session
 from panelkit.sources.workspace import Workspace
 
@@ -49,11 +48,10 @@ def tables_at(scale: str) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_TYPES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(sql)
         return list(zip(result.columns, map(_spark_type, map(str, result.types)), strict=True)), result.fetchall()
 
