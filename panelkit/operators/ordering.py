@@ -55,10 +55,14 @@ class RangeBuckets:
         """A row's bucket: how many cut points lie at or before it, found by binary search."""
         strides = [1 << power for power in reversed(range(self.n_cuts.bit_length()))]
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + stride - 1) <= self.sort_key, passed + stride).otherwise(passed)
+        def search(key: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(self.cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
 
-        return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+            return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)
+
+        # The key is handed in as an argument. Spark's optimizer can overlook a column that only a lambda mentions.
+        return F.transform(F.array(self.sort_key), search)[0]
 
     def is_split(self, number: Column) -> Column:
         """Whether rows that share this row's first sort expression may also lie in other buckets."""
