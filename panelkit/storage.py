@@ -45,7 +45,8 @@ def spool(df: DataFrame) -> DataFrame:
 
 
 def _through_parquet(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    # Intermediates are mostly hashes, amounts and texts, for which trying a dictionary only costs time.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
