@@ -8,7 +8,7 @@ A bucket can also be crowded with items that merely share a passage. It is repla
 shingles, which provably keep every similar pair together and leave out the rest.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,31 +18,43 @@ from panelkit.llm.union_find import UnionFind
 from panelkit.operators.ordering import top_k
 from panelkit.storage import Scratch
 
-HOT_SAMPLE_SHARE = 0.01
-MAX_HOT_BUCKETS = 100_000
+# A bucket of more than about 100,000 rows is hot. No more of them can matter than there are tasks to unbalance.
+HOT_SAMPLE_SHARE, HOT_SAMPLE_ROWS = 0.001, 100
+MAX_HOT_BUCKETS = 1_000_000
+
 CROWDED_BUCKET = 32
+TYPICAL_HUBS = 4
 MAX_HUBS_PER_PASS = 1_000
 
 SetOf = Callable[[Column], Column]
 
 
-def star_edges(signatures: DataFrame, scratch: Scratch) -> DataFrame:
-    """For unique `node`s with arrays of `buckets`: a row of `bucket`, `hub` and `node` for each member but the hub.
+def _members(items: DataFrame, facts: Mapping[str, Column], scratch: Scratch) -> DataFrame:
+    """A row for each `bucket` in an item's non-empty `buckets`, with aggregates over all members of that bucket.
 
-    The largest buckets show up in a sample and take their hub from it, so their rows are not shuffled at all. The
-    sample only chooses between the two routes.
+    A window computes them in one shuffle. Hot buckets, which a sample reveals, are aggregated apart and broadcast, so
+    their rows never meet in a task. The sample only chooses between the two routes.
     """
 
-    def members_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.explode("buckets").alias("bucket"), "node")
+    def exploded(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
 
-    sampled = members_of(signatures.sample(HOT_SAMPLE_SHARE, seed=0))
-    sizes = sampled.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 2")
-    hot = F.broadcast(scratch.spool(sizes.orderBy(F.desc("n")).limit(MAX_HOT_BUCKETS).drop("n")))
+    members = exploded(items)
+    windowed = {name: fact.over(Window.partitionBy("bucket")) for name, fact in facts.items()}
+    sampled = exploded(items.sample(HOT_SAMPLE_SHARE, seed=0)).groupBy("bucket").count()
+    largest = sampled.where(F.col("count") >= HOT_SAMPLE_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_BUCKETS)
+    hot = F.broadcast(scratch.spool(largest.select("bucket")))
+    if hot.isEmpty():
+        return members.withColumns(windowed)
+    of_hot = members.join(hot, "bucket").groupBy("bucket").agg(*(fact.alias(name) for name, fact in facts.items()))
+    others = members.join(hot, "bucket", "anti").withColumns(windowed)
+    return others.unionByName(members.join(F.broadcast(scratch.spool(of_hot)), "bucket"))
 
-    members = members_of(signatures)
-    others = members.join(hot, "bucket", "anti").withColumn("hub", F.min("node").over(Window.partitionBy("bucket")))
-    return scratch.spool(members.join(hot, "bucket").unionByName(others).where("node != hub"))
+
+def star_edges(signatures: DataFrame, scratch: Scratch) -> DataFrame:
+    """For `node`s with arrays of `buckets`: a row of `bucket`, `hub` and `node` for each member but the hub."""
+    members = _members(signatures.select("node", "buckets"), {"hub": F.min("node")}, scratch)
+    return scratch.spool(members.where("node != hub"))
 
 
 def nodes_of(stars: DataFrame) -> DataFrame:
@@ -74,35 +86,37 @@ class Linker:
         waiting = self._unsettled(stars.selectExpr("bucket", "node", "1 AS size", "1 AS reach"), groups)
         if waiting.isEmpty():
             return groups.parents
-        # The items that are left may be compared many times, so their sets are worth storing.
-        left = items.join(waiting.select("node").distinct().hint("shuffle_hash"), "node", "semi")
-        sets = self.scratch.spool(left.select("node", set_of(F.col("content")).alias("content")))
+        left = waiting.select("node").distinct().hint("shuffle_hash")
+        items = self.scratch.spool(items.select("node", "content").join(left, "node", "semi"))
         crowded = waiting.where(F.col("n_members") > CROWDED_BUCKET)
         if not crowded.isEmpty():
-            narrowed = self._unsettled(self._rare_shingle_buckets(crowded, sets), groups)
+            narrowed = self._unsettled(self._rare_shingle_buckets(crowded, items, set_of), groups)
             waiting = waiting.where(F.col("n_members") <= CROWDED_BUCKET).unionByName(narrowed)
 
-        # The most typical members go first, as they link nearly all that can be linked. Then the outsiders follow.
-        eligible, n_hubs = waiting.withColumn("n_eligible", F.col("n_members")), CROWDED_BUCKET
-        while most_eligible := eligible.agg(F.max("n_eligible")).first()[0]:
-            hubs = self.scratch.spool(top_k(eligible, ["bucket"], [F.expr("size / reach"), "node"], n_hubs, "turn"))
-            verdicts = self._compare(self._spokes(hubs, waiting).join(compared, ["low", "high"], "anti"), sets)
+        # A small bucket is settled at once. In a large one, a few typical members link most of what can be linked.
+        stays_open = F.col("n_members") > CROWDED_BUCKET
+        typical = top_k(waiting.where(stays_open), ["bucket"], [F.expr("size / reach"), "node"], TYPICAL_HUBS, "turn")
+        hubs = waiting.where(~stays_open).where("is_outsider").unionByName(typical.drop("turn"))
+        while not (hubs := self.scratch.spool(hubs)).isEmpty():
+            untried = self._spokes(hubs, waiting).join(compared, ["low", "high"], "anti")
+            verdicts = self._compare(untried, items, set_of)
             groups.union(verdicts.where("similar"))
-            if most_eligible <= n_hubs:
+            if waiting.where(stays_open).isEmpty():
                 break
             compared = compared.unionByName(verdicts)
-            waiting = self._unsettled(waiting.join(hubs.select("bucket", "node"), ["bucket", "node"], "anti"), groups)
-            eligible = waiting.where("is_outsider").withColumn("n_eligible", F.col("n_outsiders"))
-            n_hubs = MAX_HUBS_PER_PASS
+            waiting = self._unsettled(waiting.where(stays_open).join(hubs, ["bucket", "node"], "anti"), groups)
+            hubs = top_k(waiting.where("is_outsider"), ["bucket"], ["node"], MAX_HUBS_PER_PASS, "turn")
+            stays_open = F.col("n_outsiders") > MAX_HUBS_PER_PASS
         return groups.parents
 
-    def _compare(self, pairs: DataFrame, items: DataFrame, set_of: SetOf = _as_stored) -> DataFrame:
-        """Add `similar`, decided on the full sets."""
-        for end in ("low", "high"):
-            pairs = pairs.join(items.selectExpr(f"node AS {end}", f"content AS {end}_content"), end)
-        sets = pairs.withColumns({f"{end}_set": set_of(F.col(f"{end}_content")) for end in ("low", "high")})
-        overlap = F.size("low_set") - F.size(F.array_except("low_set", "high_set"))
-        similar = self._is_enough(overlap, F.size("low_set"), F.size("high_set"))
+    def _compare(self, pairs: DataFrame, items: DataFrame, set_of: SetOf) -> DataFrame:
+        """`low`, `high`, and whether their full sets are `similar`. A node's set is made once for all its hubs."""
+        pairs = self.scratch.spool(pairs)
+        nodes = items.join(pairs, "node", "semi").select("node", set_of(F.col("content")).alias("own"))
+        spokes = pairs.join(items.selectExpr("node AS hub", "content"), "hub")
+        sets = nodes.join(spokes, "node").withColumn("other", set_of(F.col("content")))
+        overlap = F.size("other") - F.size(F.array_except("other", "own"))
+        similar = self._is_enough(overlap, F.size("own"), F.size("other"))
         return self.scratch.spool(sets.select("low", "high", similar.alias("similar")))
 
     def _is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
@@ -115,28 +129,31 @@ class Linker:
         A member's `reach` bounds the overlap that it can have with another member.
         """
         members = self.scratch.spool(groups.find(members.select("bucket", "node", "size", "reach"), "node", "root"))
-        shares = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+        shares = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
         buckets = shares.groupBy("bucket").agg(
             F.sum("n").alias("n_members"),
             (F.sum("n") - F.max("n")).alias("n_outsiders"),
-            F.max(F.struct("n", "root"))["root"].alias("main_root"),
-            F.min("size").alias("least_size"),
+            F.max_by("root", "n").alias("main_root"),
         )
         mixed = members.join(self.scratch.spool(buckets.where("n_outsiders > 0")), "bucket")
-        hopeful = mixed.where(self._is_enough(F.col("reach"), F.col("size"), F.col("least_size")))
-        return self.scratch.spool(hopeful.withColumn("is_outsider", F.col("root") != F.col("main_root")))
+        return self.scratch.spool(mixed.withColumn("is_outsider", F.col("root") != F.col("main_root")))
 
-    def _rare_shingle_buckets(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _rare_shingle_buckets(self, members: DataFrame, items: DataFrame, set_of: SetOf) -> DataFrame:
         """Prefix filtering: a bucket for each shingle that could be the rarest which two similar items share.
 
         Its `reach` in an item counts the item's shingles that are at least as common and occur in other groups.
         """
-        sized = sets.join(members.select("node", "root").distinct(), "node").withColumn("size", F.size("content"))
-        shingles = sized.select("node", "root", "size", F.explode("content").alias("bucket"))
-        spread = shingles.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
-        shared = shingles.join(self.scratch.spool(spread.where("mixed")), "bucket")
-        reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
-        return shared.withColumn("reach", reach).where(f"100L * reach >= {self.percent}L * size")
+        crowd = self.scratch.spool(items.join(members.select("node", "root").distinct(), "node"))
+        sets = crowd.select("node", "root", set_of(F.col("content")).alias("buckets"))
+        sized = sets.withColumn("size", F.size("buckets"))
+        facts = {"n": F.count("*"), "low_root": F.min("root"), "high_root": F.max("root"), "least": F.min("size")}
+        shingles = _members(sized, facts | {"holders": F.bit_xor(F.xxhash64("node"))}, self.scratch)
+        # Shingles that the same items hold would repeat each other's pairs, so they share one bucket.
+        shared = shingles.where("low_root < high_root").withColumn("bucket", F.col("holders"))
+        merged = shared.repartition("node").groupBy("node", "size", "bucket", "n", "least").count()
+        reach = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
+        prefixes = merged.withColumn("reach", reach).where(f"100 * reach >= {self.percent}L * size")
+        return prefixes.where(self._is_enough(F.col("reach"), F.col("size"), F.col("least")))
 
     def _spokes(self, hubs: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs of a hub and a member of its bucket that are in different groups and may overlap enough."""
@@ -146,4 +163,7 @@ class Linker:
 
 
 def _pairs(stars: DataFrame) -> DataFrame:
-    return stars.selectExpr("least(hub, node) AS low", "greatest(hub, node) AS high").distinct()
+    """Each pair of a `hub` and a `node` once, whichever way round it came, with its ends in order: `low`, `high`."""
+    ordered = stars.selectExpr("least(hub, node) AS low", "greatest(hub, node) AS high", "hub")
+    distinct = ordered.groupBy("low", "high").agg(F.min("hub").alias("hub"))
+    return distinct.withColumn("node", F.expr("if(hub = low, high, low)"))
