@@ -10,14 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.sql import array_of, constant, quoted, struct_of
+from panelkit.functions.sql import array_of, literal_array, quoted, struct_of
 from panelkit.llm.linking import Linker, nodes_of, star_edges
-from panelkit.operators.columns import aggregate, derive
+from panelkit.operators.columns import aggregate, derive, measure
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.storage import Scratch, spool
 
 SPLIT_LINES = r"split(text, '\n')"
-JOIN_REMAINING = r"array_join(remaining, '\n')"
+NEW_TEXT = r"coalesce(array_join(remaining, '\n'), text)"
 IS_BLANK = r"ascii(line) <= 32 AND line RLIKE '^\\s*$'"
 
 # Slicing UTF-8 text walks it from the start, so shingles are cut from UTF-16, where an emoji counts as two characters.
@@ -25,7 +25,8 @@ ENCODING, CHARACTER_BYTES = "UTF-16BE", 2
 LARGEST_HASH = (1 << 31) - 1
 CONTENDERS_PER_BIN = 2.5
 LEAST_FILLED_SHARE = 0.7
-PROBES = 8
+QUICK_PROBES = 4
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -72,23 +73,21 @@ class LineMinHash:
             .withColumn("bin", F.col("hash") % self.n_bins)
         )
         bins = {f"bin{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(self.n_bins)}
-        minima = aggregate(contenders, ["node", "ceiling"], bins).withColumn("minima", F.expr(array_of(bins)))
+        minima = aggregate(contenders, ["node"], bins | {"ceiling": "max(ceiling) FILTER (WHERE start = 1)"})
 
         n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in bins)
-        is_sparse = F.expr(f"ceiling < {LARGEST_HASH} AND {n_filled} < {LEAST_FILLED_SHARE * self.n_bins}D")
-        filled = minima.select("node", is_sparse.alias("is_sparse"), self._densified(F.col("minima")).alias("filled"))
-        bands = (range(band, self.n_bins, self.n_bands) for band in range(self.n_bands))
-        keys = array_of(f"xxhash64({band.start}, {', '.join(f'filled[{n}]' for n in band)})" for band in bands)
-        return filled.selectExpr("node", "is_sparse", f"{keys} AS buckets")
-
-    def _densified(self, minima: Column) -> Column:
-        """An empty bin borrows from the first filled one in a fixed random order of its own."""
-        orders = [[n, *random.Random(n).choices(range(self.n_bins), k=PROBES)] for n in range(self.n_bins)]
-
-        def first_filled(order: Column) -> Column:
-            return F.coalesce(*(minima[order[probe]] for probe in range(PROBES + 1)), F.array_min(minima))
-
-        return F.transform(constant(orders, "array<array<int>>"), first_filled)
+        is_sparse = f"ceiling < {LARGEST_HASH} AND {n_filled} < {LEAST_FILLED_SHARE * self.n_bins}D"
+        listed = derive(minima, {"is_sparse": is_sparse, "minima": array_of(bins)})
+        filled = [self._densified(n) for n in range(self.n_bins)]
+        keys = array_of(f"xxhash64({band}, {', '.join(filled[band :: self.n_bands])})" for band in range(self.n_bands))
+        return listed.selectExpr("node", "is_sparse", f"{keys} AS buckets")
+
+    def _densified(self, n: int) -> str:
+        """Bin n. If it is empty, it borrows from the first filled one in a fixed random order of its own."""
+        order = random.Random(n).sample(range(self.n_bins), self.n_bins)
+        likely = (f"minima[{donor}]" for donor in order[:QUICK_PROBES])
+        certain = f"minima[filter({literal_array(order)}, donor -> minima[donor] IS NOT NULL)[0]]"
+        return f"coalesce(minima[{n}], {', '.join(likely)}, {certain})"
 
     def _starts(self, encoded: Column) -> Column:
         last = F.length(encoded) - CHARACTER_BYTES * self.shingle_characters + 1
@@ -99,18 +98,15 @@ class LineMinHash:
 
 
 def dedup_lines(documents: DataFrame, minhash: LineMinHash = LineMinHash()) -> DataFrame:
-    """For each row: `doc_id`, its `text` without the repeated lines, `n_lines` before that, and `n_lines_removed`.
+    """For each row: `doc_id`, its `text` without the repeated lines, and `n_lines_removed`.
 
     Lines end at a line feed and are compared without the spaces around them. Each group keeps its first line by id
-    and then position, also within one document. Blank lines always stay. A null text has no lines and stays null, and
-    a text that loses every line becomes empty. Rows that repeat an id are one document and keep the same lines; a row
-    without an id is left alone. Other columns are ignored.
+    and then position, also within one document. Blank lines always stay. A null text stays null, and a text that
+    loses every line becomes empty. Rows that repeat an id are one document and keep the same lines; a row without an
+    id is left alone. Other columns are ignored.
     """
     return _with_remaining_lines(documents.select("doc_id", "text"), minhash).selectExpr(
-        "doc_id",
-        f"{JOIN_REMAINING} AS text",
-        "coalesce(array_size(lines), 0) AS n_lines",
-        "coalesce(array_size(lines) - array_size(remaining), 0) AS n_lines_removed",
+        "doc_id", f"{NEW_TEXT} AS text", "coalesce(array_size(lines) - array_size(remaining), 0) AS n_lines_removed"
     )
 
 
@@ -119,45 +115,58 @@ def drop_repeated_lines(documents: DataFrame, minhash: LineMinHash = LineMinHash
     # The caller's columns travel in a struct, where their names cannot clash with any used here.
     others = [name for name in documents.columns if name != "text"]
     packed = documents.selectExpr("doc_id", "text", f"{struct_of(map(quoted, others))} AS others")
-    is_emptied = r"doc_id IS NOT NULL AND nvl(array_size(kept), 0) = 0 AND nvl(text RLIKE '\\S', false)"
-    cut = _with_remaining_lines(packed, minhash).where(f"NOT ({is_emptied})")
-    columns = {name: f"others.{quoted(name)}" for name in others} | {"text": f"{JOIN_REMAINING} AS text"}
+    is_emptied = r"coalesce(array_size(kept) = 0 AND text RLIKE '\\S', false)"
+    cut = _with_remaining_lines(packed, minhash).where(f"NOT {is_emptied}")
+    columns = {name: f"others.{quoted(name)}" for name in others} | {"text": f"{NEW_TEXT} AS text"}
     return cut.selectExpr(*(columns[name] for name in documents.columns))
 
 
 def _with_remaining_lines(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
-    """Add all `lines`, the numbers of the `kept` ones, and the `remaining` lines, which include the blank ones."""
-    joined = documents.join(_kept_lines(documents, minhash).hint("shuffle_hash"), "doc_id", "left")
+    """Add the numbers of the `kept` lines, all `lines` and those `remaining`. They are null if a text keeps all."""
+    edits = _edits(documents, minhash)
+    n_numbers = measure(edits, {"n": "coalesce(sum(1 + size(kept)), 0)"})["n"]
+    joined = documents.join(_beside_texts(edits, n_numbers), "doc_id", "left")
     blanks = f"array_compact(transform(lines, (line, n) -> if({IS_BLANK}, n, NULL)))"
-    remaining = f"array_compact(transform(sort_array(array_union(nvl(kept, array()), {blanks})), n -> get(lines, n)))"
-    return derive(derive(joined, {"lines": SPLIT_LINES}), {"remaining": f"if(doc_id IS NULL, lines, {remaining})"})
+    remaining = f"array_compact(transform(sort_array(array_union(kept, {blanks})), n -> get(lines, n)))"
+    return derive(derive(joined, {"lines": f"if(kept IS NULL, NULL, {SPLIT_LINES})"}), {"remaining": remaining})
 
 
-def _kept_lines(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
-    """`doc_id` and `kept`, the numbers of its lines that are the first of their group."""
-    lines = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", f"posexplode({SPLIT_LINES}) AS (line_no, line)")
+def _edits(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
+    """For the documents that have other lines too: `doc_id`, and as `kept` the lines that are first in their group."""
     with Scratch(documents.sparkSession) as scratch:
         # The copy of all distinct lines is large, and goes as soon as the candidates are picked from it.
         with Scratch(documents.sparkSession) as bulk:
-            distinct = bulk.spool(_first_occurrences(lines))
+            distinct = bulk.spool(_first_occurrences(documents))
             stars = star_edges(minhash.signatures(distinct, bulk), scratch)
-            candidates = distinct.join(nodes_of(stars).hint("shuffle_hash"), "node", "semi")
+            candidates = distinct.join(_beside_texts(nodes_of(stars), 2 * stars.count()), "node", "semi")
             items = scratch.spool(candidates.withColumnRenamed("line", "content"))
             originals = scratch.spool(_line_numbers(distinct, "originals"))
 
         roots = Linker(minhash.percent, scratch).groups(stars, items, minhash.shingle_set)
-        grouped = items.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place")
-        later = grouped.join(aggregate(grouped, ["root"], {"first": "min(place)"}), "root").where("place != first")
-        both = originals.join(_line_numbers(later, "near_copies"), "doc_id", "left")
-        return spool(both.selectExpr("doc_id", "array_except(originals, nvl(near_copies, array())) AS kept"))
+        grouped = scratch.spool(items.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
+        firsts = scratch.spool(aggregate(grouped, ["root"], {"first": "min(place)"}))
+        copies = _line_numbers(grouped.join(firsts, "root").where("place != first"), "copies").drop("n_lines")
+
+        ids = documents.where("doc_id IS NOT NULL").select("doc_id").distinct()
+        both = ids.join(originals, "doc_id", "left").join(copies, "doc_id", "left")
+        edits = derive(both, {"kept": "array_except(nvl(originals, array()), nvl(copies, array()))"})
+        return spool(edits.where("NOT size(kept) <=> n_lines").select("doc_id", "kept"))
+
+
+def _beside_texts(numbers: DataFrame, n_numbers: int) -> DataFrame:
+    """Prepare a table of so many numbers for a join with texts, which are then not shuffled, or at least not sorted."""
+    return F.broadcast(numbers) if n_numbers <= MAX_BROADCAST_NUMBERS else numbers.hint("shuffle_hash")
 
 
-def _first_occurrences(lines: DataFrame) -> DataFrame:
+def _first_occurrences(documents: DataFrame) -> DataFrame:
     """Each distinct `line` with its hash, `node`, and its first `place`. Copies are merged before the shuffle."""
+    split = derive(documents.where("doc_id IS NOT NULL"), {"lines": SPLIT_LINES})
+    lines = derive(split, {"n_lines": "size(lines)"}).selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
     trimmed = lines.where(f"NOT ({IS_BLANK})").withColumn("line", F.trim("line")).withColumn("node", F.xxhash64("line"))
-    return aggregate(trimmed, ["node", "line"], {"place": "min(struct(doc_id, line_no))"})
+    return aggregate(trimmed, ["node", "line"], {"place": "min(struct(doc_id, line_no, n_lines))"})
 
 
 def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
     """The lines' positions, listed by document. They are scattered, so combining them early would gain nothing."""
-    return aggregate(lines.select("place.*").repartition("doc_id"), ["doc_id"], {name: "collect_list(line_no)"})
+    places = lines.select("place.*").repartition("doc_id")
+    return aggregate(places, ["doc_id"], {name: "collect_list(line_no)", "n_lines": "max(n_lines)"})
