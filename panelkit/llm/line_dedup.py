@@ -5,6 +5,7 @@ similarity, a union-find joins the similar ones, and each group keeps the line t
 """
 
 import random
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from panelkit.functions.sql import array_of, literal_array, quoted, struct_of
 from panelkit.llm.linking import Linker, nodes_of, star_edges
 from panelkit.operators.columns import aggregate, derive, measure
-from panelkit.operators.joins import broadcast_if_small
 from panelkit.storage import Scratch, spool
 
 SPLIT_LINES = r"split(text, '\n')"
 NEW_TEXT = r"coalesce(array_join(remaining, '\n'), text)"
 IS_BLANK = r"ascii(line) <= 32 AND line RLIKE '^\\s*$'"
 
+# A line's place packs its number and its document's number of lines into one integer, which aggregates cheaply.
+PLACE = "shiftleft(bigint(line_no), 32) + n_lines"
+LINE_NO, N_LINES = "shiftright(place, 32)", "place % shiftleft(1L, 32)"
+
 # Slicing UTF-8 text walks it from the start, so shingles are cut from UTF-16, where an emoji counts as two characters.
 ENCODING, CHARACTER_BYTES = "UTF-16BE", 2
 LARGEST_HASH = (1 << 31) - 1
@@ -50,37 +54,35 @@ class LineMinHash:
 
         return F.array_distinct(F.transform(F.array(F.encode(line, ENCODING)), hashes)[0])
 
-    def signatures(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """The `buckets` of each `node` and its `line`.
+    def signatures(self, lines: DataFrame, facts: Mapping[str, str] | None = None, thorough: bool = False) -> DataFrame:
+        """The `buckets` of each distinct `node` and `line`, with any other aggregates over the line's occurrences.
 
-        Every shingle falls into one bin, and a signature holds each bin's smallest hash. In a long line only the
-        low hashes can be such minima, so the others are passed over before the aggregate. A repetitive line has
-        fewer distinct shingles than its length suggests; its bins stay empty, and it is signed again from all.
+        Every shingle falls into one bin, and a signature holds each bin's smallest hash. In a long line only the low
+        hashes can be such minima, so unless `thorough` the others are passed over. A repetitive line has fewer
+        distinct shingles than its length suggests and leaves many bins empty. It `is_sparse`, and needs signing again.
         """
-        quick = scratch.spool(self._sign(lines, CONTENDERS_PER_BIN * self.n_bins))
-        repetitive = lines.join(broadcast_if_small(quick.where("is_sparse").select("node")), "node", "semi")
-        return quick.where("NOT is_sparse").unionByName(scratch.spool(self._sign(repetitive, float("inf"))))
-
-    def _sign(self, lines: DataFrame, n_contenders: float) -> DataFrame:
-        """Sign each line from about so many of its lowest hashes. Its first shingle joins them, so none vanishes."""
-        n_shingles = F.greatest(F.length("encoded") / CHARACTER_BYTES - self.shingle_characters + 1, F.lit(1))
+        n_contenders = float("inf") if thorough else CONTENDERS_PER_BIN * self.n_bins
+        n_shingles = F.greatest(F.col("n_bytes") / CHARACTER_BYTES - self.shingle_characters + 1, F.lit(1))
         contenders = (
-            lines.select("node", F.encode("line", ENCODING).alias("encoded"))
+            derive(lines, {"encoded": f"encode(line, '{ENCODING}')"})
+            .withColumn("n_bytes", F.length("encoded"))
             .withColumn("ceiling", (F.least(n_contenders / n_shingles, F.lit(1)) * LARGEST_HASH).cast("int"))
             .withColumn("start", F.explode(self._starts(F.col("encoded"))))
             .withColumn("hash", F.shiftrightunsigned(self._hash_at(F.col("encoded"), F.col("start")), 33).cast("int"))
             .where("hash <= ceiling OR start = 1")
             .withColumn("bin", F.col("hash") % self.n_bins)
         )
+        # The first shingle always passes, and stands for the occurrence.
+        once = {name: f"{fact} FILTER (WHERE start = 1)" for name, fact in (facts or {}).items()}
         bins = {f"bin{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(self.n_bins)}
-        minima = aggregate(contenders, ["node"], bins | {"ceiling": "max(ceiling) FILTER (WHERE start = 1)"})
+        minima = aggregate(contenders, ["node", "n_bytes"], bins | once)
 
-        n_filled = " + ".join(f"int({name} IS NOT NULL)" for name in bins)
-        is_sparse = f"ceiling < {LARGEST_HASH} AND {n_filled} < {LEAST_FILLED_SHARE * self.n_bins}D"
-        listed = derive(minima, {"is_sparse": is_sparse, "minima": array_of(bins)})
+        n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in bins))
+        is_sparse = (n_shingles > n_contenders) & (n_filled < LEAST_FILLED_SHARE * self.n_bins)
+        listed = minima.withColumns({"is_sparse": is_sparse, "minima": F.expr(array_of(bins))})
         filled = [self._densified(n) for n in range(self.n_bins)]
         keys = array_of(f"xxhash64({band}, {', '.join(filled[band :: self.n_bands])})" for band in range(self.n_bands))
-        return listed.selectExpr("node", "is_sparse", f"{keys} AS buckets")
+        return listed.selectExpr("node", *once, "is_sparse", f"{keys} AS buckets")
 
     def _densified(self, n: int) -> str:
         """Bin n. If it is empty, it borrows from the first filled one in a fixed random order of its own."""
@@ -115,58 +117,69 @@ def drop_repeated_lines(documents: DataFrame, minhash: LineMinHash = LineMinHash
     # The caller's columns travel in a struct, where their names cannot clash with any used here.
     others = [name for name in documents.columns if name != "text"]
     packed = documents.selectExpr("doc_id", "text", f"{struct_of(map(quoted, others))} AS others")
-    is_emptied = r"coalesce(array_size(kept) = 0 AND text RLIKE '\\S', false)"
+    is_emptied = r"coalesce(n_kept = 0 AND text RLIKE '\\S', false)"
     cut = _with_remaining_lines(packed, minhash).where(f"NOT {is_emptied}")
     columns = {name: f"others.{quoted(name)}" for name in others} | {"text": f"{NEW_TEXT} AS text"}
     return cut.selectExpr(*(columns[name] for name in documents.columns))
 
 
 def _with_remaining_lines(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
-    """Add the numbers of the `kept` lines, all `lines` and those `remaining`. They are null if a text keeps all."""
+    """Add `n_kept`, all `lines`, and those `remaining`, which include the blank ones. Null if a text keeps all."""
     edits = _edits(documents, minhash)
-    n_numbers = measure(edits, {"n": "coalesce(sum(1 + size(kept)), 0)"})["n"]
-    joined = documents.join(_beside_texts(edits, n_numbers), "doc_id", "left")
-    blanks = f"array_compact(transform(lines, (line, n) -> if({IS_BLANK}, n, NULL)))"
-    remaining = f"array_compact(transform(sort_array(array_union(kept, {blanks})), n -> get(lines, n)))"
+    n_numbers = measure(edits, {"n": "coalesce(sum(2 + 2 * size(kept)), 0)"})["n"]
+    joined = documents.join(_as_lookup(edits, n_numbers), "doc_id", "left")
+    remaining = f"filter(lines, (line, n) -> bit_get(kept[n DIV 64], n % 64) = 1 OR {IS_BLANK})"
     return derive(derive(joined, {"lines": f"if(kept IS NULL, NULL, {SPLIT_LINES})"}), {"remaining": remaining})
 
 
 def _edits(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
-    """For the documents that have other lines too: `doc_id`, and as `kept` the lines that are first in their group."""
+    """Find the first line of every group, and list those lines for each document that has others too."""
     with Scratch(documents.sparkSession) as scratch:
-        # The copy of all distinct lines is large, and goes as soon as the candidates are picked from it.
-        with Scratch(documents.sparkSession) as bulk:
-            distinct = bulk.spool(_first_occurrences(documents))
-            stars = star_edges(minhash.signatures(distinct, bulk), scratch)
-            candidates = distinct.join(_beside_texts(nodes_of(stars), 2 * stars.count()), "node", "semi")
-            items = scratch.spool(candidates.withColumnRenamed("line", "content"))
-            originals = scratch.spool(_line_numbers(distinct, "originals"))
-
-        roots = Linker(minhash.percent, scratch).groups(stars, items, minhash.shingle_set)
-        grouped = scratch.spool(items.join(roots, "node", "left").selectExpr("coalesce(root, node) AS root", "place"))
-        firsts = scratch.spool(aggregate(grouped, ["root"], {"first": "min(place)"}))
-        copies = _line_numbers(grouped.join(firsts, "root").where("place != first"), "copies").drop("n_lines")
-
-        ids = documents.where("doc_id IS NOT NULL").select("doc_id").distinct()
-        both = ids.join(originals, "doc_id", "left").join(copies, "doc_id", "left")
-        edits = derive(both, {"kept": "array_except(nvl(originals, array()), nvl(copies, array()))"})
-        return spool(edits.where("NOT size(kept) <=> n_lines").select("doc_id", "kept"))
-
-
-def _beside_texts(numbers: DataFrame, n_numbers: int) -> DataFrame:
-    """Prepare a table of so many numbers for a join with texts, which are then not shuffled, or at least not sorted."""
-    return F.broadcast(numbers) if n_numbers <= MAX_BROADCAST_NUMBERS else numbers.hint("shuffle_hash")
-
-
-def _first_occurrences(documents: DataFrame) -> DataFrame:
-    """Each distinct `line` with its hash, `node`, and its first `place`. Copies are merged before the shuffle."""
+        # Signing merges exact copies before its shuffle, which carries no text.
+        facts = {"doc_id": "min(doc_id)", "place": "min(place)", "last_place": "max(place)"}
+        distinct = scratch.spool(minhash.signatures(_lines(documents), facts))
+        redone = scratch.spool(minhash.signatures(_fetch(documents, distinct.where("is_sparse")), thorough=True))
+        stars = star_edges(distinct.where("NOT is_sparse").select(redone.columns).union(redone), scratch)
+
+        # A line whose copies all lie in the same place has that place in its first document. Others are looked up.
+        candidates = _as_lookup(nodes_of(stars).withColumn("is_candidate", F.lit(True)), 2 * stars.count())
+        wanted = distinct.join(candidates, "node", "left").where("is_candidate OR place != last_place")
+        found = _fetch(documents, scratch.spool(wanted.select("doc_id", "node")))
+        items = scratch.spool(aggregate(found, ["node", "doc_id", "line"], {"place": "min(place)"}))
+        contents = items.withColumnRenamed("line", "content")
+        roots = Linker(minhash.percent, scratch).groups(stars, contents, minhash.shingle_set)
+
+        grouped = items.join(roots, "node", "left").selectExpr("nvl(root, node) AS root", "doc_id", "place")
+        firsts = aggregate(scratch.spool(grouped), ["root"], {"first": "min(struct(doc_id, place))"})
+        settled = distinct.where("place = last_place").join(candidates, "node", "anti").select("doc_id", "place")
+        return spool(_kept_bits(documents, settled.union(firsts.select("first.*"))))
+
+
+def _kept_bits(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """`doc_id`, `n_kept` and `kept`, which maps each block of 64 lines to a bit for each line that stays."""
+    bits = kept.selectExpr("doc_id", f"{LINE_NO} DIV 64", f"shiftleft(1L, int({LINE_NO} % 64))", N_LINES)
+    none = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "0L AS block", "0L AS bits", "1L AS n_lines")
+    merged = {"bits": "bit_or(bits)", "n_lines": "max(n_lines)"}
+    blocks = aggregate(none.union(bits).repartition("doc_id"), ["doc_id", "block"], merged)
+    totals = {"n_lines": "max(n_lines)", "n_kept": "sum(bit_count(bits))"}
+    listed = aggregate(blocks, ["doc_id"], totals | {"kept": "map_from_entries(collect_list(struct(block, bits)))"})
+    return listed.where("n_kept < n_lines").drop("n_lines")
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `place`, `line` and its hash, `node`, for every line that is not blank."""
     split = derive(documents.where("doc_id IS NOT NULL"), {"lines": SPLIT_LINES})
     lines = derive(split, {"n_lines": "size(lines)"}).selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
-    trimmed = lines.where(f"NOT ({IS_BLANK})").withColumn("line", F.trim("line")).withColumn("node", F.xxhash64("line"))
-    return aggregate(trimmed, ["node", "line"], {"place": "min(struct(doc_id, line_no, n_lines))"})
+    trimmed = lines.where(f"NOT ({IS_BLANK})").selectExpr("doc_id", f"{PLACE} AS place", "trim(line) AS line")
+    return trimmed.withColumn("node", F.xxhash64("line"))
+
 
+def _fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `_lines` with the wanted pairs of `doc_id` and `node`. Other documents are not even split."""
+    keys = _as_lookup(wanted.select("doc_id", "node"), 2 * wanted.count())
+    return _lines(documents.join(keys, "doc_id", "semi")).join(keys, ["doc_id", "node"], "semi")
 
-def _line_numbers(lines: DataFrame, name: str) -> DataFrame:
-    """The lines' positions, listed by document. They are scattered, so combining them early would gain nothing."""
-    places = lines.select("place.*").repartition("doc_id")
-    return aggregate(places, ["doc_id"], {name: "collect_list(line_no)", "n_lines": "max(n_lines)"})
+
+def _as_lookup(numbers: DataFrame, n_numbers: int) -> DataFrame:
+    """Prepare a table of so many numbers for a join whose other side is then not shuffled, or not sorted."""
+    return F.broadcast(numbers) if n_numbers <= MAX_BROADCAST_NUMBERS else numbers.hint("shuffle_hash")

@@ -4,7 +4,6 @@ import random
 
 from panelkit.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
 from panelkit.operators.columns import small_frame
-from panelkit.storage import Scratch
 from tests.llm.made_up import components, documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -26,9 +25,10 @@ def test_exact_near_repetitive_and_very_long_lines(spark):
     texts = [f"{prose(rng, 30)}\n{edited(rng, notice, 1)}\n\n{footer}" for _ in range(60)]
     texts += ["", "\n \n", "a\nb\na\n b ", f"{footer}!", edited(rng, notice, 25), refrain * 2, refrain * 300]
     texts += [long_line, f"{edited(rng, long_line, 50)}\nlast"]
+    texts += ["\n".join(map(str, numbers)) for numbers in (range(0, 400, 2), range(0, 400, 3))]
     by_id = dict(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
     expected = _by_brute_force(by_id)
-    assert sum(removed for _, _, removed in expected) == 59 + 60 + 2 + 1 + 1
+    assert sum(removed for _, _, removed in expected) == 59 + 60 + 2 + 1 + 1 + 67
 
     rows = [*by_id.items(), *list(by_id.items())[:2], (2**41, None), (None, footer)]
     result = dedup_lines(documents(spark, rows, clashing=["line", "lines", "kept", "node"]))
@@ -42,9 +42,8 @@ def test_pairs_just_above_the_threshold_nearly_always_share_a_bucket(spark):
         twin = edited(rng, line, 1 + len(line) // 150)
         if 0.8 <= len(_shingles(line) & _shingles(twin)) / len(_shingles(line) | _shingles(twin)) <= 0.85:
             lines += [line, twin]
-    with Scratch(spark) as scratch:
-        signed = LineMinHash().signatures(small_frame(spark, enumerate(lines), "node long, line string"), scratch)
-        buckets = {row.node: set(row.buckets) for row in signed.collect()}
+    signed = LineMinHash().signatures(small_frame(spark, enumerate(lines), "node long, line string"))
+    buckets = {row.node: set(row.buckets) for row in signed.collect()}
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 1_000, 2)) >= 485
     assert not any(buckets[n] & buckets[n + 2] for n in range(998))
 

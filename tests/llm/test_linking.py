@@ -27,7 +27,7 @@ def test_one_hot_bucket_of_many_groups_gives_the_groups_of_all_pairs(spark, monk
         monkeypatch.setattr(linking, name, value)
     rng = random.Random(2)
     sets = {node: set(rng.sample(range(14), rng.randint(4, 9))) for node in range(120)}
-    items = small_frame(spark, [(node, list(values)) for node, values in sets.items()], "node long, content array<long>")
+    items = small_frame(spark, enumerate(map(list, sets.values())), "node long, content array<long>")
     with Scratch(spark) as scratch:
         stars = linking.star_edges(items.selectExpr("node", "array(-1L, node DIV 2) AS buckets"), scratch)
         assert stars.count() == 119 + 60

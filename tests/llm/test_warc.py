@@ -40,7 +40,8 @@ def test_round_trip_with_revisits_and_odd_pages(spark, tmp_path):
         return (*described, "response", payload) if original is None else (*described, "revisit", None)
 
     columns = ("page_id", "payload_bytes", "payload_digest", "refers_to", "record_type", "payload")
-    assert Counter(tuple(record[name] for name in columns) for record in records) == Counter(expected(*k) for k in kinds)
+    found = Counter(tuple(record[name] for name in columns) for record in records)
+    assert found == Counter(expected(*kind) for kind in kinds)
     assert {"about:blank", "http://a.example/x%20y%0D%0AWARC-Type:%20forged"} < {record.url for record in records}
     for record in records:
         member = Path(unquote(urlparse(record.file).path)).read_bytes()[record.offset :][: record.length]
@@ -73,7 +74,8 @@ def test_url_keys(spark):
 def test_histories_continue_across_ranges_when_one_url_has_half_the_captures(spark, tmp_path):
     rng, start = random.Random(17), datetime(2020, 1, 1, tzinfo=UTC)
     sites = [rng.choice([77, rng.randrange(500)]) for _ in range(6_000)]
-    rows = [(n - 50, f"http://s{site}.example/", "", start + timedelta(rng.randrange(90))) for n, site in enumerate(sites)]
+    urls = enumerate((f"http://s{site}.example/" for site in sites), start=-50)
+    rows = [(key, url, "", start + timedelta(rng.randrange(90))) for key, url in urls]
     pages = small_frame(spark, rows, f"{PAGES}, seen timestamp").repartition(5)
     manifest = write_archives(pages, str(tmp_path), Archiving(time_column="seen"))
     index = capture_histories(read_archives(manifest).selectExpr("*", "'x' AS position")).toPandas()

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from panelkit.llm.words import CHUNK_BYTES, LETTERS, Words, chunks
 
-TEXTS = st.lists(st.none() | st.text("aAbÉé,\N{ROCKET}\N{NO-BREAK SPACE}\x00\x1c \t\n\x0b\x0c\r", max_size=30), max_size=6)
+ALPHABET = "aAbÉé,\N{ROCKET}\N{NO-BREAK SPACE}\x00\x1c \t\n\x0b\x0c\r"
+TEXTS = st.lists(st.none() | st.text(ALPHABET, max_size=30), max_size=6)
 
 
 def _plain_words(text: str | None) -> list[str]:
