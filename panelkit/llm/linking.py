@@ -143,17 +143,19 @@ class Linker:
 
         Its `reach` in an item counts the item's shingles that are at least as common and occur in other groups.
         """
-        crowd = self.scratch.spool(items.join(members.select("node", "root").distinct(), "node"))
+        # Each item grows into hundreds of rows, so the items are first spread over all tasks.
+        crowd = items.join(members.select("node", "root").distinct(), "node").repartition("node")
         sets = crowd.select("node", "root", set_of(F.col("content")).alias("buckets"))
         sized = sets.withColumn("size", F.size("buckets"))
-        facts = {"n": F.count("*"), "low_root": F.min("root"), "high_root": F.max("root"), "least": F.min("size")}
-        shingles = _members(sized, facts | {"holders": F.bit_xor(F.xxhash64("node"))}, self.scratch)
-        # Shingles that the same items hold would repeat each other's pairs, so they share one bucket.
-        shared = shingles.where("low_root < high_root").withColumn("bucket", F.col("holders"))
+        facts = {"n": F.count("*"), "least": F.min("size"), "first": F.min("node"), "last": F.max("node")}
+        shingles = _members(sized, facts | {"low_root": F.min("root"), "high_root": F.max("root")}, self.scratch)
+        # The shingles of one passage would repeat each other's pairs, so their first and last holder name the bucket.
+        shared = shingles.where("low_root < high_root").withColumn("bucket", F.xxhash64("first", "last"))
         merged = shared.repartition("node").groupBy("node", "size", "bucket", "n", "least").count()
         reach = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
         prefixes = merged.withColumn("reach", reach).where(f"100 * reach >= {self.percent}L * size")
-        return prefixes.where(self._is_enough(F.col("reach"), F.col("size"), F.col("least")))
+        hopeful = prefixes.where(self._is_enough(F.col("reach"), F.col("size"), F.col("least")))
+        return hopeful.groupBy("node", "size", "bucket").agg(F.max("reach").alias("reach"))
 
     def _spokes(self, hubs: DataFrame, members: DataFrame) -> DataFrame:
         """The pairs of a hub and a member of its bucket that are in different groups and may overlap enough."""
