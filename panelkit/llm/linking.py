@@ -143,8 +143,9 @@ class Linker:
 
         Its `reach` in an item counts the item's shingles that are at least as common and occur in other groups.
         """
-        # Each item grows into hundreds of rows, so the items are first spread over all tasks.
-        crowd = items.join(members.select("node", "root").distinct(), "node").repartition("node")
+        # Each item grows into hundreds of rows, so its small size says nothing about how many tasks are needed.
+        n_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        crowd = self.scratch.spool(items.join(members.select("node", "root").distinct(), "node")).repartition(n_tasks)
         sets = crowd.select("node", "root", set_of(F.col("content")).alias("buckets"))
         sized = sets.withColumn("size", F.size("buckets"))
         facts = {"n": F.count("*"), "least": F.min("size"), "first": F.min("node"), "last": F.max("node")}
