@@ -138,11 +138,13 @@ def _edits(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
         # Signing merges exact copies before its shuffle, which carries no text.
         facts = {"doc_id": "min(doc_id)", "place": "min(place)", "last_place": "max(place)"}
         distinct = scratch.spool(minhash.signatures(_lines(documents), facts))
-        redone = scratch.spool(minhash.signatures(_fetch(documents, distinct.where("is_sparse")), thorough=True))
+        sparse = scratch.spool(distinct.where("is_sparse").select("doc_id", "node"))
+        redone = scratch.spool(minhash.signatures(_fetch(documents, sparse), thorough=True))
         stars = star_edges(distinct.where("NOT is_sparse").select(redone.columns).union(redone), scratch)
 
         # A line whose copies all lie in the same place has that place in its first document. Others are looked up.
-        candidates = _as_lookup(nodes_of(stars).withColumn("is_candidate", F.lit(True)), 2 * stars.count())
+        nodes = scratch.spool(nodes_of(stars))
+        candidates = _as_lookup(nodes.withColumn("is_candidate", F.lit(True)), nodes.count())
         wanted = distinct.join(candidates, "node", "left").where("is_candidate OR place != last_place")
         found = _fetch(documents, scratch.spool(wanted.select("doc_id", "node")))
         items = scratch.spool(aggregate(found, ["node", "doc_id", "line"], {"place": "min(place)"}))
@@ -176,7 +178,7 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _fetch(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `_lines` with the wanted pairs of `doc_id` and `node`. Other documents are not even split."""
-    keys = _as_lookup(wanted.select("doc_id", "node"), 2 * wanted.count())
+    keys = _as_lookup(wanted, 2 * wanted.count())
     return _lines(documents.join(keys, "doc_id", "semi")).join(keys, ["doc_id", "node"], "semi")
 
 

@@ -1,5 +1,7 @@
 """Connected components as a distributed union-find, in DataFrame operations alone."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,15 @@ class UnionFind:
 
         Every root hooks onto its smallest neighbouring root. That at least halves the roots in two passes.
         """
-        while not (edges := self._between_roots(edges)).isEmpty():
-            hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
-            self.parents = self.parents.unionByName(hooks)
-            self._compress_paths()
+        edges = self._between_roots(edges)
+        if edges.isEmpty():
+            return
+        # The hooks form a union-find of their own, over the present roots. Each level is smaller than the last.
+        hooked = copy(self)
+        hooked.parents = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
+        hooked._compress_paths()
+        hooked.union(edges)
+        self.parents = self._scratch.spool(hooked.find(self.parents, "root", "root").unionByName(hooked.parents))
 
     def _between_roots(self, edges: DataFrame) -> DataFrame:
         roots = self.find(self.find(edges, "low", "low"), "high", "high").where("low != high")
