@@ -38,28 +38,39 @@ class DocumentMinHash:
         n_bins = self.n_bands * self.band_bins
         minima = np.full((len(sets), n_bins), EMPTY_BIN, np.uint64)
         np.minimum.at(minima.ravel(), sets.owners * n_bins + _bin_of(sets.values, n_bins), sets.values)
-
-        filled = minima != EMPTY_BIN
-        rows, bins = np.nonzero(~filled)
-        probes = np.arange(n_bins, dtype=np.uint64)
-        while len(rows):
-            probes = scramble(probes + GOLDEN)
-            donors = _bin_of(probes, n_bins)[bins]
-            found = filled[rows, donors]
-            minima[rows[found], bins[found]] = minima[rows[found], donors[found]]
-            rows, bins = rows[~found], bins[~found]
-        return minima
+        return densified(minima)
 
     def buckets(self, sets: Ragged) -> Ragged:
         """Each set's bucket in every band; none for an empty set."""
         has_shingles = sets.lengths > 0
-        bands = self.signatures(sets.take(np.flatnonzero(has_shingles))).reshape(-1, self.n_bands, self.band_bins)
-        keys = np.arange(self.n_bands, dtype=np.uint64)
-        for position in range(self.band_bins):
-            keys = scramble(keys + bands[:, :, position])
+        keys = band_keys(self.signatures(sets.take(np.flatnonzero(has_shingles))), self.n_bands)
         return Ragged.of_lengths(keys.ravel(), has_shingles * self.n_bands)
 
 
+def densified(minima: np.ndarray) -> np.ndarray:
+    """Fill the empty bins, which hold their type's largest value, in place. Every row needs a filled one."""
+    n_bins = minima.shape[1]
+    filled = minima != np.iinfo(minima.dtype).max
+    rows, bins = np.nonzero(~filled)
+    probes = np.arange(n_bins, dtype=np.uint64)
+    while len(rows):
+        probes = scramble(probes + GOLDEN)
+        donors = _bin_of(probes, n_bins)[bins]
+        found = filled[rows, donors]
+        minima[rows[found], bins[found]] = minima[rows[found], donors[found]]
+        rows, bins = rows[~found], bins[~found]
+    return minima
+
+
+def band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
+    """One hash for each band of each signature."""
+    bands = signatures.reshape(len(signatures), n_bands, signatures.shape[1] // n_bands)
+    keys = np.arange(n_bands, dtype=np.uint64)
+    for position in range(bands.shape[2]):
+        keys = scramble(keys + bands[:, :, position])
+    return keys
+
+
 def _bin_of(hashes: np.ndarray, n_bins: int) -> np.ndarray:
     return (hashes % np.uint64(n_bins)).astype(np.int64)
 

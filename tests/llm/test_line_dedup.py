@@ -2,11 +2,16 @@
 
 import random
 
+import pytest
+
 from panelkit.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
+from panelkit.llm.line_signing import ArrowLineMinHash
 from panelkit.operators.columns import small_frame
 from tests.llm.made_up import components, documents, edited, prose
 from tests.support import assert_same_rows
 
+both_signers = pytest.mark.parametrize("minhash", [LineMinHash(), ArrowLineMinHash()], ids=["sql", "arrow"])
+
 
 def _shingles(line: str) -> set[str]:
     return {line[n : n + 8] for n in range(max(len(line) - 7, 1))} if line.strip() else set()
@@ -19,7 +24,8 @@ def _by_brute_force(texts: dict[int, str]) -> list[tuple]:
     return [(key, "\n".join(kept[key]), text.count("\n") + 1 - len(kept[key])) for key, text in texts.items()]
 
 
-def test_exact_near_repetitive_and_very_long_lines(spark):
+@both_signers
+def test_exact_near_repetitive_and_very_long_lines(spark, minhash):
     rng = random.Random(5)
     footer, notice, long_line, refrain = prose(rng, 8), prose(rng, 70, "zh"), prose(rng, 20_000), prose(rng, 9) + " "
     texts = [f"{prose(rng, 30)}\n{edited(rng, notice, 1)}\n\n{footer}" for _ in range(60)]
@@ -31,24 +37,26 @@ def test_exact_near_repetitive_and_very_long_lines(spark):
     assert sum(removed for _, _, removed in expected) == 59 + 60 + 2 + 1 + 1 + 67
 
     rows = [*by_id.items(), *list(by_id.items())[:2], (2**41, None), (None, footer)]
-    result = dedup_lines(documents(spark, rows, clashing=["line", "lines", "kept", "node"]))
+    result = dedup_lines(documents(spark, rows, clashing=["line", "lines", "kept", "node"]), minhash)
     assert_same_rows(result, [*expected, *expected[:2], (2**41, None, 0), (None, footer, 0)])
 
 
-def test_pairs_just_above_the_threshold_nearly_always_share_a_bucket(spark):
+@both_signers
+def test_pairs_just_above_the_threshold_nearly_always_share_a_bucket(spark, minhash):
     rng, lines = random.Random(6), []
     while len(lines) < 1_000:
         line = prose(rng, rng.choice([20, 40, 160]))
         twin = edited(rng, line, 1 + len(line) // 150)
         if 0.8 <= len(_shingles(line) & _shingles(twin)) / len(_shingles(line) | _shingles(twin)) <= 0.85:
             lines += [line, twin]
-    signed = LineMinHash().signatures(small_frame(spark, enumerate(lines), "node long, line string"))
+    signed = minhash.signatures(small_frame(spark, enumerate(lines), "node long, line string"))
     buckets = {row.node: set(row.buckets) for row in signed.collect()}
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 1_000, 2)) >= 485
     assert not any(buckets[n] & buckets[n + 2] for n in range(998))
 
 
-def test_emptied_documents_go_and_other_columns_stay(spark, capsys):
+def test_emptied_documents_go_and_other_columns_stay_also_without_broadcasts(spark, capsys, monkeypatch):
+    monkeypatch.setattr("panelkit.llm.line_dedup.MAX_BROADCAST_NUMBERS", -1)
     rows = [(1, "header\nbody"), (2, "header\n\nbody"), (3, "header\nown"), (4, None), (5, "")]
     kept = drop_repeated_lines(documents(spark, rows, clashing=["kept", "others"]))
     assert_same_rows(kept, [(*row, "extra", "extra") for row in [rows[0], (3, "own"), *rows[3:]]])
