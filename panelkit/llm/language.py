@@ -73,6 +73,8 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
     sample = balanced_sample(keys, labelled, training.sample, training.seed)
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = Words.split(sample["text"].combine_chunks()).reduced_to(LETTERS)
+    # Arrow would hold on to the buffers of this one-off split for the rest of the application.
+    pa.default_memory_pool().release_unused()
     rng = np.random.default_rng(training.seed)
 
     # Embeddings start at zero, so a subword that training never meets speaks for no language.

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 << 20
+SUBWORD_BLOCK = 4_096
 LETTERS = r"\p{L}\p{M}"
 LETTERS_AND_DIGITS = r"\p{L}\p{M}\p{N}"
 
@@ -183,12 +184,20 @@ class Words:
 
     def subwords(self, longest: int, n_buckets: int) -> Ragged:
         """For each word of the vocabulary, the hash buckets of all runs of 1 to `longest` characters in `<word>`."""
-        marked = "".join(f"<{word}>" for word in self.vocabulary.to_numpy(zero_copy_only=False))
+        starts = range(0, len(self.vocabulary), SUBWORD_BLOCK)
+        blocks = (self.vocabulary.slice(start, SUBWORD_BLOCK) for start in starts)
+        return Ragged.concatenate([self._subwords_of(block, longest, n_buckets) for block in blocks])
+
+    @staticmethod
+    def _subwords_of(words: pa.Array, longest: int, n_buckets: int) -> Ragged:
+        marked = "".join(f"<{word}>" for word in words.to_numpy(zero_copy_only=False))
         points = np.frombuffer((marked + " " * longest).encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(self.vocabulary).to_numpy().astype(np.int64) + 2
-        runs = np.zeros((longest + 1, len(marked)), np.uint64)
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
+        room = (np.repeat(np.cumsum(lengths), lengths) - np.arange(len(marked))).astype(np.int32)
+        runs, buckets = np.zeros(len(marked), np.uint64), np.empty((len(marked), longest), np.int32)
         for offset in range(longest):
-            runs[offset + 1] = scramble(runs[offset] + points[offset : offset + len(marked)])
-        buckets = Ragged.of_lengths((runs[1:] % np.uint64(n_buckets)).astype(np.int32).T.ravel(), lengths * longest)
-        room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(marked))
-        return buckets.where((room[:, None] > np.arange(longest)).ravel())
+            runs += points[offset : offset + len(marked)]
+            runs = scramble(runs)
+            buckets[:, offset] = runs % np.uint64(n_buckets)
+        counts = sum(np.maximum(lengths - offset, 0) for offset in range(longest))
+        return Ragged.of_lengths(buckets[room[:, None] > np.arange(longest)], counts)
