@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.sql import array_of, is_in, literal
+from panelkit.llm.training_sample import RANK_MARGIN, expected_rank
 from panelkit.operators.columns import aggregate, derive
 from panelkit.storage import Scratch
 
@@ -133,8 +134,10 @@ def train_secret_filter(
 ) -> SecretFilter:
     """Learn from `path`, `before`, `candidate`, `after` and `is_secret`. A row needs a candidate and a label."""
     columns = ["path", "before", "candidate", "after", "is_secret"]
-    labelled = findings.select(*columns).where("is_secret IS NOT NULL AND candidate != ''").distinct()
-    sample = labelled.orderBy(F.xxhash64(F.lit(training.seed), *columns)).limit(training.max_findings)
+    labelled = findings.select(*columns).where("is_secret IS NOT NULL AND candidate != ''")
+    rank = expected_rank(columns, labelled.count(), training.seed)
+    early = labelled.where(rank < RANK_MARGIN * training.max_findings)
+    sample = early.distinct().orderBy(rank).limit(training.max_findings)
     with Scratch(findings.sparkSession) as scratch:
         rows = scratch.spool(_with_features(sample, dictionary).selectExpr("features", "double(is_secret) AS label"))
         classifier = RandomForestClassifier(numTrees=training.n_trees, maxDepth=training.max_depth, seed=training.seed)

@@ -1,5 +1,6 @@
 """The bounded sample of whole texts on which a small classifier is fitted."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Only rows expected within this multiple of a sample's size compete for it, so few reach the final sort.
+RANK_MARGIN = 3
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -17,6 +21,11 @@ class SampleBound:
     max_bytes: int
 
 
+def expected_rank(columns: Sequence[str], n_rows: Column | int, seed: int) -> Column:
+    """About where a row stands among so many, in the order of a seeded hash of its columns."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 1) / 2.0**63 * n_rows
+
+
 def text_keys() -> list[Column]:
     """`text_key` and `n_bytes`, which stand in for `text` while a sample is drawn."""
     return [F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes")]
@@ -32,8 +41,9 @@ def balanced_sample(keys: DataFrame, documents: DataFrame, bound: SampleBound, s
     distinct = keys.where("label IS NOT NULL AND n_bytes IS NOT NULL").groupBy("label", "text_key").agg(*values)
     classes = distinct.groupBy("label").agg(F.count("n_bytes").alias("n_of_label"))
     # A row's expected rank inside its class lets the classes take turns, without ranking any of them.
-    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text_key"), 1).cast("double") * F.col("n_of_label")
-    queue = distinct.join(classes, "label").orderBy(turn, "text_key", "label").limit(bound.max_texts).toArrow()
+    turn = expected_rank(["text_key"], F.col("n_of_label"), seed)
+    early = distinct.join(classes, "label").where(turn < RANK_MARGIN * bound.max_texts)
+    queue = early.orderBy(turn, "text_key", "label").limit(bound.max_texts).toArrow()
 
     sizes = queue["n_bytes"].to_numpy().astype(np.int64)
     fits = sizes <= bound.max_bytes
