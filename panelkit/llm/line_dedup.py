@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.sql import array_of, literal_array, quoted, struct_of
+from panelkit.functions.sql import quoted, struct_of
 from panelkit.llm.linking import Linker, nodes_of, star_edges
 from panelkit.operators.columns import aggregate, derive, measure
 from panelkit.storage import Scratch, spool
@@ -29,7 +29,6 @@ ENCODING, CHARACTER_BYTES = "UTF-16BE", 2
 LARGEST_HASH = (1 << 31) - 1
 CONTENDERS_PER_BIN = 2.5
 LEAST_FILLED_SHARE = 0.7
-QUICK_PROBES = 4
 MAX_BROADCAST_NUMBERS = 2_000_000
 
 
@@ -46,6 +45,11 @@ class LineMinHash:
     def n_bins(self) -> int:
         return self.n_bands * self.band_bins
 
+    @property
+    def bands(self) -> list[str]:
+        """The columns that hold a line's buckets, one for each band."""
+        return [f"band{n}" for n in range(self.n_bands)]
+
     def shingle_set(self, line: Column) -> Column:
         """A line's distinct shingles as 64-bit hashes. A line shorter than a shingle is one shingle."""
 
@@ -55,7 +59,7 @@ class LineMinHash:
         return F.array_distinct(F.transform(F.array(F.encode(line, ENCODING)), hashes)[0])
 
     def signatures(self, lines: DataFrame, facts: Mapping[str, str] | None = None, thorough: bool = False) -> DataFrame:
-        """The `buckets` of each distinct `node` and `line`, with any other aggregates over the line's occurrences.
+        """The `bands` of each distinct `node` and `line`, with any other aggregates over the line's occurrences.
 
         Every shingle falls into one bin, and a signature holds each bin's smallest hash. In a long line only the low
         hashes can be such minima, so unless `thorough` the others are passed over. A repetitive line has fewer
@@ -77,19 +81,17 @@ class LineMinHash:
         bins = {f"bin{n}": f"min(hash) FILTER (WHERE bin = {n})" for n in range(self.n_bins)}
         minima = aggregate(contenders, ["node", "n_bytes"], bins | once)
 
-        n_filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in bins))
+        # `array_compact` also keeps the wide projection out of whole-stage code, where it would be too long to compile.
+        n_filled = F.size(F.array_compact(F.array(*bins)))
         is_sparse = (n_shingles > n_contenders) & (n_filled < LEAST_FILLED_SHARE * self.n_bins)
-        listed = minima.withColumns({"is_sparse": is_sparse, "minima": F.expr(array_of(bins))})
         filled = [self._densified(n) for n in range(self.n_bins)]
-        keys = array_of(f"xxhash64({band}, {', '.join(filled[band :: self.n_bands])})" for band in range(self.n_bands))
-        return listed.selectExpr("node", *once, "is_sparse", f"{keys} AS buckets")
+        keys = (f"xxhash64({n}, {', '.join(filled[n :: self.n_bands])}) AS {band}" for n, band in enumerate(self.bands))
+        return minima.select("node", *once, is_sparse.alias("is_sparse"), *map(F.expr, keys))
 
     def _densified(self, n: int) -> str:
         """Bin n. If it is empty, it borrows from the first filled one in a fixed random order of its own."""
         order = random.Random(n).sample(range(self.n_bins), self.n_bins)
-        likely = (f"minima[{donor}]" for donor in order[:QUICK_PROBES])
-        certain = f"minima[filter({literal_array(order)}, donor -> minima[donor] IS NOT NULL)[0]]"
-        return f"coalesce(minima[{n}], {', '.join(likely)}, {certain})"
+        return f"coalesce({', '.join(f'bin{donor}' for donor in dict.fromkeys([n, *order]))})"
 
     def _starts(self, encoded: Column) -> Column:
         last = F.length(encoded) - CHARACTER_BYTES * self.shingle_characters + 1
@@ -140,7 +142,8 @@ def _edits(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
         distinct = scratch.spool(minhash.signatures(_lines(documents), facts))
         sparse = scratch.spool(distinct.where("is_sparse").select("doc_id", "node"))
         redone = scratch.spool(minhash.signatures(_fetch(documents, sparse), thorough=True))
-        stars = star_edges(distinct.where("NOT is_sparse").select(redone.columns).union(redone), scratch)
+        signed = distinct.where("NOT is_sparse").select(redone.columns).union(redone)
+        stars = star_edges(signed.withColumn("buckets", F.array(*minhash.bands)), scratch)
 
         # A line whose copies all lie in the same place has that place in its first document. Others are looked up.
         nodes = scratch.spool(nodes_of(stars))

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelkit.functions.sql import array_of
 from panelkit.llm.line_dedup import LineMinHash
 from panelkit.llm.near_duplicates import band_keys, densified
 from panelkit.llm.words import map_texts, ranges
@@ -22,14 +21,14 @@ class ArrowLineMinHash(LineMinHash):
 
     def signatures(self, lines: DataFrame, facts: Mapping[str, str] | None = None, thorough: bool = False) -> DataFrame:
         texts = lines.selectExpr("*", "octet_length(line) AS n_bytes").withColumnRenamed("line", "text")
-        carried, bands = texts.drop("text").schema, [f"band{n}" for n in range(self.n_bands)]
+        carried, bands = texts.drop("text").schema, self.bands
 
         def sign(batch: pa.RecordBatch) -> dict:
             keys = band_keys(densified(self._minima(batch["text"])), self.n_bands).view(np.int64)
             return {name: batch[name] for name in carried.names} | dict(zip(bands, keys.T, strict=True))
 
         signed = map_texts(texts, sign, ", ".join([carried.toDDL(), *(f"{band} long" for band in bands)]))
-        merged = {**(facts or {}), "is_sparse": "false", "buckets": array_of(f"min({band})" for band in bands)}
+        merged = {**(facts or {}), "is_sparse": "false", **{band: f"min({band})" for band in bands}}
         return aggregate(signed, ["node", "n_bytes"], merged).drop("n_bytes")
 
     def _minima(self, lines: pa.Array) -> np.ndarray:

@@ -50,7 +50,7 @@ def test_pairs_just_above_the_threshold_nearly_always_share_a_bucket(spark, minh
         if 0.8 <= len(_shingles(line) & _shingles(twin)) / len(_shingles(line) | _shingles(twin)) <= 0.85:
             lines += [line, twin]
     signed = minhash.signatures(small_frame(spark, enumerate(lines), "node long, line string"))
-    buckets = {row.node: set(row.buckets) for row in signed.collect()}
+    buckets = {row.node: {row[band] for band in minhash.bands} for row in signed.collect()}
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 1_000, 2)) >= 485
     assert not any(buckets[n] & buckets[n + 2] for n in range(998))
 
