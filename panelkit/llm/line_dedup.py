@@ -157,18 +157,25 @@ def _edits(documents: DataFrame, minhash: LineMinHash) -> DataFrame:
         grouped = items.join(roots, "node", "left").selectExpr("nvl(root, node) AS root", "doc_id", "place")
         firsts = aggregate(scratch.spool(grouped), ["root"], {"first": "min(struct(doc_id, place))"})
         settled = distinct.where("place = last_place").join(candidates, "node", "anti").select("doc_id", "place")
-        return spool(_kept_bits(documents, settled.union(firsts.select("first.*"))))
+        return spool(_kept_bits(documents, settled.union(firsts.select("first.*")), scratch))
 
 
-def _kept_bits(documents: DataFrame, kept: DataFrame) -> DataFrame:
+def _kept_bits(documents: DataFrame, kept: DataFrame, scratch: Scratch) -> DataFrame:
     """`doc_id`, `n_kept` and `kept`, which maps each block of 64 lines to a bit for each line that stays."""
     bits = kept.selectExpr("doc_id", f"{LINE_NO} DIV 64", f"shiftleft(1L, int({LINE_NO} % 64))", N_LINES)
     none = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "0L AS block", "0L AS bits", "1L AS n_lines")
     merged = {"bits": "bit_or(bits)", "n_lines": "max(n_lines)"}
-    blocks = aggregate(none.union(bits).repartition("doc_id"), ["doc_id", "block"], merged)
-    totals = {"n_lines": "max(n_lines)", "n_kept": "sum(bit_count(bits))"}
-    listed = aggregate(blocks, ["doc_id"], totals | {"kept": "map_from_entries(collect_list(struct(block, bits)))"})
-    return listed.where("n_kept < n_lines").drop("n_lines")
+    blocks = scratch.spool(aggregate(none.union(bits).repartition("doc_id"), ["doc_id", "block"], merged))
+
+    # Collecting lists is slow. Every document has a first block, and only the few later ones are collected.
+    totals = {"n_all": "max(n_lines)", "n_later": "sum(bit_count(bits))", "later": "collect_list(struct(block, bits))"}
+    later = aggregate(blocks.where("block > 0"), ["doc_id"], totals)
+    both = {
+        "n_kept": "bit_count(bits) + nvl(n_later, 0)",
+        "kept": "map_from_entries(array_append(nvl(later, array()), struct(block, bits)))",
+    }
+    listed = derive(blocks.where("block = 0").join(later, "doc_id", "left"), both)
+    return listed.where("n_kept < greatest(n_lines, n_all)").select("doc_id", *both)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
