@@ -8,7 +8,6 @@ from panelkit.llm.decontamination import contamination_report, find_leaks, index
 from panelkit.llm.impact_search import to_fixed_point, top_inner_products
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.line_dedup import LineMinHash, dedup_lines
-from panelkit.llm.line_signing import ArrowLineMinHash
 from panelkit.llm.mixing import plan_mix, repeating_weights
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
@@ -75,6 +74,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(documents, find_leaks(documents, index_benchmark(benchmark)))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, minhash: LineMinHash = ArrowLineMinHash()) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, minhash: LineMinHash = LineMinHash()) -> DataFrame:
     """Return every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents"), minhash)
