@@ -64,5 +64,14 @@ def test_emptied_documents_go_and_other_columns_stay_also_without_broadcasts(spa
     assert "Python" not in capsys.readouterr().out
 
 
+def test_documents_that_lose_whole_blocks_of_lines(spark):
+    def numbered(start: int, stop: int) -> str:
+        return "\n".join(map(str, range(start, stop)))
+
+    given = [numbered(100, 300), numbered(200, 400), numbered(36, 200), numbered(50, 350)]
+    expected = [(0, given[0], 0), (1, numbered(300, 400), 100), (2, numbered(36, 100), 100), (3, "", 300)]
+    assert_same_rows(dedup_lines(documents(spark, list(enumerate(given)))), expected)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
