@@ -4,7 +4,7 @@ Spark evaluates array lambdas one element at a time and without code generation.
 costs several times as much as the rest of a base table, so this one step runs in NumPy over Arrow batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ from panelkit.functions.series import STATISTICS
 
 SUMMARY_WIDTH = 2 + 2 * len(STATISTICS)
 
+# The statistics take about ten copies of the rows in hand, so only this many are summarized and returned at a time.
+SLICE_ROWS = 256
+
 
 def summarize_series(
     amounts: Column, index: Column, reach: Column, floors: Sequence[float | None], caps: Sequence[float | None]
@@ -29,8 +32,13 @@ def summarize_series(
     """
     lowest = np.array([-np.inf if floor is None else floor for floor in floors])
     highest = np.array([np.inf if cap is None else cap for cap in caps])
+    return F.arrow_udf(_batch_summary(lowest, highest), "array<double>")(F.flatten(amounts), index, reach)
+
 
-    # The helpers are closures so that they are shipped by value. Blocks are (row, period, series), NaN for null.
+def _batch_summary(lowest: np.ndarray, highest: np.ndarray):
+    """The task function. It and its helpers are closures so that they are shipped by value."""
+
+    # Blocks are (row, period, series), NaN for null.
     def pick(block: np.ndarray, periods: np.ndarray) -> np.ndarray:
         return np.take_along_axis(block, periods[:, None], axis=1)[:, 0]
 
@@ -44,8 +52,7 @@ def summarize_series(
         nonzero = np.count_nonzero(counted & (block != 0), axis=1)
         return [total, largest, smallest, mean, median, nonzero, squares / np.where(n > 1, n - 1, np.nan)]
 
-    @F.arrow_udf("array<double>")
-    def series_summary(amounts: pa.Array, index: pa.Array, reach: pa.Array) -> pa.Array:
+    def summarize_slice(amounts: pa.Array, index: pa.Array, reach: pa.Array) -> pa.Array:
         n_periods = index.value_lengths().to_numpy()
         exists = np.arange(n_periods.max(initial=1)) < n_periods[:, None]
 
@@ -62,4 +69,9 @@ def summarize_series(
         starts = np.arange(len(exists) + 1, dtype=np.int32) * len(lowest) * SUMMARY_WIDTH
         return pa.ListArray.from_arrays(starts, pa.array(flat, from_pandas=True))
 
-    return series_summary(F.flatten(amounts), index, reach)
+    def series_summary(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for start in range(0, len(columns[0]), SLICE_ROWS):
+                yield summarize_slice(*(column.slice(start, SLICE_ROWS) for column in columns))
+
+    return series_summary
