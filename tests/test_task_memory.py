@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from panelkit.operators.correlation import _pair_sums
 from panelkit.operators.series_summary import SUMMARY_WIDTH, _batch_summary
 
 BATCH_ROWS = 10_000
@@ -34,3 +35,15 @@ def test_summarizing_series_keeps_no_working_copy_of_the_batch():
     summaries = pa.concat_arrays(list(summarize([inputs]))).flatten().to_numpy().reshape(BATCH_ROWS, 16, SUMMARY_WIDTH)
     assert np.array_equal(summaries[:, :, 1], amounts[:, 0] / 2)
     assert np.allclose(summaries[:, :, 2], np.nansum(amounts, axis=1))
+
+
+def test_correlation_sums_keep_no_working_copy_of_the_batch():
+    values = np.random.default_rng(2).random((100, BATCH_ROWS))
+    values[::3, ::5] = np.nan
+    batch = pa.record_batch({f"c{n}": pa.array(column, from_pandas=True) for n, column in enumerate(values)})
+    (sums,), peak = _with_peak_bytes(lambda: list(_pair_sums(np.zeros(100))([batch])))
+    assert peak < values.nbytes / 2
+
+    known, filled, pairs = 1.0 - np.isnan(values), np.nan_to_num(values), np.triu_indices(100)
+    assert np.array_equal(sums["n"], (known @ known.T)[pairs])
+    assert np.allclose(sums["products"], (filled @ filled.T)[pairs])
