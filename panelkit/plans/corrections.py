@@ -8,6 +8,7 @@ from panelkit.functions.sql import literal
 from panelkit.operators.columns import derive, measure, select_columns
 from panelkit.operators.dedup import keep_first, require_unique
 from panelkit.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, has_at_most
+from panelkit.operators.key_filter import KeyFilter, without_keys
 from panelkit.operators.outliers import Bounds
 from panelkit.plans.base_table import AS_WRITTEN, BASE_TABLE, packed, store_base_table
 from panelkit.plans.histories import cohort_histories, report_unindexed
@@ -70,7 +71,7 @@ def corrected_rows(panel: DataFrame, winners: DataFrame, clients: DataFrame) ->
         kept = kept_rows(panel.join(F.broadcast(clients), "client_id", "left_semi"))
     else:
         # A shuffle by client is only balanced once the repeats are gone.
-        kept = kept_rows(panel).join(clients, "client_id", "left_semi")
+        kept = kept_rows(KeyFilter.fit(clients).candidates(panel)).join(clients, "client_id", "left_semi")
     both = kept.unionByName(winners, allowMissingColumns=True).repartition("client_id")
     placed = derive(both, {"row_seq": "max(row_seq) OVER (PARTITION BY client_id, month)"})
     current = keep_first(placed, KEY, [F.desc_nulls_last("correction_id")])
@@ -102,8 +103,8 @@ def refresh_base_table(
     histories = workspace.table(HISTORIES).read()
     report_unindexed(histories, workspace)
     bounds = fit_money_bounds(histories)
-    capped = histories.where(_exceeds_any(_lower_stored_caps(bounds, workspace)))
-    suspects = regrouped.unionByName(capped.join(broadcast_if_small(clients), "client_id", "left_anti"))
+    capped = without_keys(histories, clients).where(_exceeds_any(_lower_stored_caps(bounds, workspace)))
+    suspects = regrouped.unionByName(capped)
     _upsert_differences(workspace.table(BASE_TABLE, CLIENT), materialize(AS_WRITTEN.assemble(suspects, bounds)), gone)
     applied.upsert(fresh.select("correction_id"))
 
@@ -125,7 +126,7 @@ def _exceeds_any(caps: dict[str, float | None]) -> str:
 
 def _upsert_differences(table: StoredTable, rows: DataFrame, gone: DataFrame) -> None:
     require_unique(rows, CLIENT)
-    stored = materialize(table.matching(rows.select(*CLIENT).union(gone)).selectExpr(*CLIENT, "struct(*) AS stored"))
+    stored = table.matching(spool(rows.select(*CLIENT).union(gone))).selectExpr(*CLIENT, "struct(*) AS stored")
     compared = rows.selectExpr(*CLIENT, "struct(*) AS current").join(stored, CLIENT, "left")
     changed = compared.where("NOT current <=> stored").select("current.*")
     table.upsert(changed, deleted=gone.join(stored, CLIENT, "left_semi"))

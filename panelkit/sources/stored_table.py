@@ -22,6 +22,7 @@ from panelkit.functions.sql import quoted
 from panelkit.operators.columns import measure, names_of_type, select_columns
 from panelkit.operators.dedup import keep_first
 from panelkit.operators.joins import MAX_BROADCAST_ROWS
+from panelkit.operators.key_filter import KeyFilter, without_keys
 from panelkit.storage import Location
 
 MAX_CHANGE_SETS = 12
@@ -36,6 +37,10 @@ _DELETED = "_deleted"
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Version:
     folder: Location
@@ -124,9 +129,14 @@ class StoredTable:
         ranges = {name: f"array(min({quoted(name)}), max({quoted(name)}))" for name in self.keys}
         extent = measure(rows, {"_n_rows": "count(*)", **ranges})
         keys = rows.select(*self.keys)
-        keys = F.broadcast(keys) if extent.pop("_n_rows") <= MAX_BROADCAST_ROWS else keys
+        many_keys = KeyFilter.fit(keys) if extent.pop("_n_rows") > MAX_BROADCAST_ROWS else None
         in_range = reduce(and_, (F.col(name).between(*ends) for name, ends in extent.items()))
-        return self._overlaid(self._layout(), lambda stored: stored.where(in_range).join(keys, list(self.keys), "semi"))
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            near = stored.where(in_range)
+            return many_keys.matching(near) if many_keys else near.join(F.broadcast(keys), list(self.keys), "semi")
+
+        return self._overlaid(self._layout(), narrow)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, "full", batch, _Layout(rows.schema.jsonValue(), [*self.keys], [*self.partition_by], {}, []))
@@ -194,7 +204,7 @@ class StoredTable:
         rows = reader.parquet(*((folder / part).path for part in parts))
         return rows if rows.columns == schema.names else select_columns(rows, schema.names)
 
-    def _net_changes(self, layout: _Layout, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def _net_changes(self, layout: _Layout, narrow: Narrowing = _whole) -> DataFrame:
         schema = StructType.fromJson(layout.schema).add(_DELETED, "boolean")
         change_sets = [narrow(self._load(schema, version)) for version in layout.changes]
         if len(change_sets) == 1:
@@ -202,14 +212,15 @@ class StoredTable:
         aged = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(change_sets))
         return keep_first(reduce(DataFrame.unionByName, aged), layout.keys, ["_age"]).drop("_age")
 
-    def _overlaid(self, layout: _Layout, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+    def _overlaid(self, layout: _Layout, narrow: Narrowing = _whole) -> DataFrame:
         schema = StructType.fromJson(layout.schema)
         by_version = groupby(sorted(layout.bases, key=layout.bases.get), layout.bases.get)
         bases = [self._load(schema, version, list(parts)) for version, parts in by_version]
         rows = narrow(reduce(DataFrame.unionByName, bases or [self.versions.root.spark.createDataFrame([], schema)]))
         if layout.changes:
             changes = self._net_changes(layout, narrow)
-            untouched = rows.join(changes.select(*layout.keys), layout.keys, "left_anti")
+            changed = changes.select(*layout.keys)
+            untouched = without_keys(rows, changed) if narrow is _whole else rows.join(changed, layout.keys, "anti")
             rows = untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
         return rows if rows.columns == schema.names else select_columns(rows, schema.names)
 
